@@ -35,7 +35,7 @@ def load_dates(raw: DataFrame) -> list[int]:
 
 
 def _rows_of_date(raw: DataFrame, load: int) -> DataFrame:
-    return raw.filter(F.col("load_date") == F.lit(str(load)))
+    return raw.filter(C.load_key_col("load_date") == F.lit(load))
 
 
 # --- identity -----------------------------------------------------------------------
@@ -83,14 +83,20 @@ def identity_snapshot_daily_replay(spark: SparkSession, root: str) -> DataFrame:
 # --- daily prices -----------------------------------------------------------------------
 
 def upsert_daily_prices(spark: SparkSession, raw: DataFrame, path: str) -> None:
-    """Merge every load date after the stored high-water mark, one date per run."""
+    """Merge every load date after the stored high-water mark, one date per run.
+
+    The mark is read once; each merged date then becomes the new mark, exactly
+    as a fresh run would read it back.
+    """
+    mark = high_water_mark(spark, path)
     for load in load_dates(raw):
-        if load <= high_water_mark(spark, path):
+        if load <= mark:
             continue
         batch = facts.daily_prices(asset_panel(_rows_of_date(raw, load))).select(
             "sk_asset_ticker", "desc_ticker", "dt_session_date", "mnt_close_price", "qty_volume",
             "mnt_previous_close_price", "pct_price_change", "audit_loaded_at")
-        merge_upsert(spark, path, batch, KEY)
+        merge_upsert(spark, path, batch, KEY, touched=[load])
+        mark = load
 
 
 def incremental_daily_prices_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -113,11 +119,12 @@ def refresh_technicals(spark: SparkSession, raw: DataFrame, out_path: str, tail_
     the previous date is read, so a rerun of a date gives the same rows.
     """
     tail_table = VersionedTable(spark, tail_path)
+    mark = high_water_mark(spark, out_path)
     for load in load_dates(raw):
-        if load <= high_water_mark(spark, out_path):
+        if load <= mark:
             continue
-        prior = tail_table.read(tail_table.latest_version(below=load)) \
-            if tail_table.latest_version(below=load) is not None else None
+        before = tail_table.latest_version(below=load)
+        prior = tail_table.read(before) if before is not None else None
         new_rows = price_sessions(asset_panel(_rows_of_date(raw, load))).select(
             "desc_ticker", "audit_loaded_at", "mnt_close_price")
         window_rows = new_rows if prior is None else prior.unionByName(new_rows)
@@ -127,7 +134,8 @@ def refresh_technicals(spark: SparkSession, raw: DataFrame, out_path: str, tail_
             .filter(F.col("_n") <= LOOKBACK_ROWS).drop("_n")
         tail_table.write(tail, load)
         merge_upsert(spark, out_path, computed.filter(F.col("audit_loaded_at") == load).select(
-            *KEY, *indicators.INDICATOR_COLUMNS), KEY)
+            *KEY, *indicators.INDICATOR_COLUMNS), KEY, touched=[load])
+        mark = load
 
 
 def incremental_technicals_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -54,23 +54,31 @@ def high_water_mark(spark: SparkSession, path: str, col: str = "audit_loaded_at"
 
 
 def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                 partition_col: str = "audit_loaded_at") -> None:
+                 partition_col: str = "audit_loaded_at", touched: Sequence | None = None) -> None:
     """Replace stored rows whose key matches a batch row and insert the rest.
 
     Only the partitions present in the batch are read and rewritten. The batch
-    must contain ``partition_col``; the key should include it.
+    must contain ``partition_col``; the key should include it. ``touched`` may
+    name the batch's partition values when the caller knows them, which saves
+    a pass over the batch. Partitions not yet stored are written straight in;
+    a stored one is merged into a staged copy first, so the write never
+    overwrites files it is still reading.
     """
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if touched is None:
+        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched:
         return
-    existing = read_or_none(spark, path)
+    base = path.rstrip("/")
+    stored = [v for v in touched if path_exists(spark, f"{base}/{partition_col}={v}")]
+    existing = read_or_none(spark, path) if stored else None
     if existing is None:
-        merged = batch
-    else:
-        current = existing.filter(F.col(partition_col).isin(touched))
-        merged = current.join(batch.select(*keys), list(keys), "left_anti") \
-            .unionByName(batch.select(*existing.columns))
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+        batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(partition_col).parquet(path)
+        return
+    current = existing.filter(F.col(partition_col).isin(touched))
+    merged = current.join(batch.select(*keys), list(keys), "left_anti") \
+        .unionByName(batch.select(*existing.columns))
+    staging = f"{base}_staging/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     staged = spark.read.parquet(staging)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
@@ -87,14 +95,17 @@ class VersionedTable:
     """A table stored as numbered versions; the newest committed one is current.
 
     A version is committed when its folder holds a ``_SUCCESS`` marker, so an
-    interrupted write is ignored and simply written again.
+    interrupted write is ignored and simply written again. The committed
+    versions are listed once when the table is opened and then tracked as
+    this (single) writer adds versions.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._versions = self._list_committed()
 
-    def _committed(self) -> list[int]:
+    def _list_committed(self) -> list[int]:
         out = []
         for name in list_dirs(self.spark, self.path):
             if name.startswith("v=") and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
@@ -102,7 +113,7 @@ class VersionedTable:
         return sorted(out)
 
     def latest_version(self, below: int | None = None) -> int | None:
-        versions = [v for v in self._committed() if below is None or v < below]
+        versions = [v for v in self._versions if below is None or v < below]
         return versions[-1] if versions else None
 
     def read(self, version: int | None = None) -> DataFrame | None:
@@ -113,3 +124,5 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        if version not in self._versions:
+            self._versions = sorted([*self._versions, version])

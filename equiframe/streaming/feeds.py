@@ -39,10 +39,24 @@ def run_into_versioned_table(stream: DataFrame, table_path: str, checkpoint: str
     return table
 
 
+def stream_glob(path: str) -> str:
+    """``path`` as a one-item glob, so a stream can watch a single file or a folder.
+
+    A file stream source takes its path as the folder to list unless the path
+    is a glob; wrapping the last segment in braces matches the same file or
+    folder while letting the source list it as a glob.
+    """
+    if any(ch in path for ch in "*?[{"):
+        return path
+    head, _, last = path.rstrip("/").rpartition("/")
+    return f"{head}/{{{last}}}"
+
+
 def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """A Parquet folder (or file) as a stream, with the schema of its current files."""
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch) \
+        .parquet(stream_glob(path))
 
 
 # --- market news: first sighting of each URL ----------------------------------------------
