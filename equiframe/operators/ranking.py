@@ -86,10 +86,11 @@ def _rank_by_buckets(df: DataFrame, exprs: Mapping[str, Column], by: Sequence[st
     scope = list(by)
     group = scope + ["_metric"]
 
-    # Long form: one row per (row key, metric).
-    long = df.select(*key, *scope, F.explode(F.array(*[
+    # Long form: one row per (row key, metric). Key and scope may share columns.
+    carried = list(dict.fromkeys([*key, *scope]))
+    long = df.select(*carried, F.explode(F.array(*[
         F.struct(F.lit(n).alias("_metric"), exprs[n].alias("_value")) for n in names
-    ])).alias("_m")).select(*key, *scope, "_m._metric", "_m._value")
+    ])).alias("_m")).select(*carried, "_m._metric", "_m._value")
 
     # Rows per distinct value; combined map-side, so ties cost one row each.
     counts = long.groupBy(*group, "_value").agg(F.count(F.lit(1)).alias("_cnt"))
@@ -118,15 +119,17 @@ def _rank_by_buckets(df: DataFrame, exprs: Mapping[str, Column], by: Sequence[st
         F.coalesce(F.sum("_bucket_cnt").over(earlier), F.lit(0)).alias("_offset"),
         F.sum("_bucket_cnt").over(whole).alias("_n"))
 
+    # The rank side is renamed: it derives from `long`, and a self-join needs
+    # distinct column identities on each side.
     ranks = local.join(offsets, group + ["_bucket"]).select(
-        *group, "_value",
+        *[F.col(c).alias(f"_rk{i}") for i, c in enumerate(scope)],
+        F.col("_metric").alias("_rk_metric"), F.col("_value").alias("_rk_value"),
         F.when(F.col("_n") > 1, (F.col("_offset") + F.col("_before")) / (F.col("_n") - 1))
          .otherwise(F.lit(0.0)).alias("_pr"))
 
-    cond = [long[c].eqNullSafe(ranks[c]) for c in scope] + [
-        long["_metric"] == ranks["_metric"], long["_value"].eqNullSafe(ranks["_value"])]
-    ranked_long = long.join(ranks, cond, "inner").select(
-        *[long[c] for c in key], long["_metric"], ranks["_pr"])
+    cond = [F.col(c).eqNullSafe(F.col(f"_rk{i}")) for i, c in enumerate(scope)] + [
+        F.col("_metric") == F.col("_rk_metric"), F.col("_value").eqNullSafe(F.col("_rk_value"))]
+    ranked_long = long.join(ranks, cond, "inner").select(*key, "_metric", "_pr")
     wide = ranked_long.groupBy(*key).agg(*[
         F.max(F.when(F.col("_metric") == n, F.col("_pr"))).alias(n) for n in names])
     return df.join(wide, list(key), "left")

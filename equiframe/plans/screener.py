@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from equiframe.functions import columns as C
 from equiframe.operators import facts, factors, indicators, scores
-from equiframe.operators.ranking import percentile_rank, pooled_rank_approx
+from equiframe.operators.ranking import choose_strategy, percentile_rank, pooled_rank_approx
 from equiframe.operators.staging import asset_panel, latest_load, price_sessions, stage_assets
 from equiframe.sources.tables import SCREENER, read_table
 
@@ -294,13 +294,16 @@ def factor_panel(p: DataFrame, scope: str = "date") -> DataFrame:
     """Every factor family as columns of the panel rows (all tickers).
 
     Indicators need each ticker's history, so they are computed first; the
-    rank families then share one exchange by load date.
+    rank families then share one exchange by load date. All families rank
+    the same rows in the same groups, so the group-size check that picks the
+    rank strategy runs once for all of them.
     """
+    strategy = choose_strategy(p, factors.scope_columns(scope))
     with_ind = indicators.technical_indicators(p)
-    tech = factors.technical_factors(with_ind, scope)
-    fund = factors.growth_factor(factors.fundamental_factors(tech, scope))
-    own = factors.ownership_factors(fund, scope)
-    return factors.momentum_factors(own, scope)
+    tech = factors.technical_factors(with_ind, scope, strategy)
+    fund = factors.growth_factor(factors.fundamental_factors(tech, scope, strategy))
+    own = factors.ownership_factors(fund, scope, strategy)
+    return factors.momentum_factors(own, scope, strategy)
 
 
 def latest_factor_scorecard(spark: SparkSession, root: str) -> DataFrame:
@@ -312,10 +315,11 @@ def latest_factor_scorecard(spark: SparkSession, root: str) -> DataFrame:
     p = panel(spark, root)
     with_ind = indicators.technical_indicators(p)
     newest = latest_load(with_ind)
-    tech = factors.technical_factors(newest)
-    fund = factors.growth_factor(factors.fundamental_factors(tech))
-    own = factors.ownership_factors(fund)
-    mom = factors.momentum_factors(own)
+    strategy = choose_strategy(latest_load(p), factors.scope_columns("date"))
+    tech = factors.technical_factors(newest, strategy=strategy)
+    fund = factors.growth_factor(factors.fundamental_factors(tech, strategy=strategy))
+    own = factors.ownership_factors(fund, strategy=strategy)
+    mom = factors.momentum_factors(own, strategy=strategy)
     scored = mom.withColumns({
         "rt_technical_score": scores.technical_score_col(),
         "rt_fundamental_score": scores.fundamental_score_col(),

@@ -51,9 +51,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Session setting that names the state namespace: jobs that keep tables
+# (incremental facts, scored news, ratings, stream state) keep them under
+# <checkpoint folder>/equiframe/<namespace>/, so separate environments or
+# test runs never share state. The default carries the state format version,
+# which changes whenever stored state from older code must not be resumed.
+NAMESPACE_CONF = "equiframe.state.namespace"
+DEFAULT_NAMESPACE = "state-v2"
+
+
+def state_namespace(spark: SparkSession) -> str:
+    return spark.conf.get(NAMESPACE_CONF, DEFAULT_NAMESPACE)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder."""
-    return "/".join([checkpoint_root(spark), "equiframe", *parts])
+    """A path under the shared checkpoint folder, inside the state namespace."""
+    return "/".join([checkpoint_root(spark), "equiframe", state_namespace(spark), *parts])
 
 
 def new_run_path(spark: SparkSession, name: str) -> str:

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
 
-from equiframe.session import build_session
+from equiframe.session import NAMESPACE_CONF, build_session
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +44,8 @@ def spark() -> SparkSession:
     # cluster's shared checkpoint folder when none is configured.
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="equiframe-tests-", dir="/tmp"))
+    # A fresh state namespace per test run, so stateful jobs start empty.
+    session.conf.set(NAMESPACE_CONF, f"tests-{uuid.uuid4().hex[:12]}")
     yield session
     session.stop()
 

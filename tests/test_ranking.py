@@ -79,3 +79,18 @@ def test_approximate_pooled_rank_within_error(spark):
     assert worst <= 0.01 + 1e-9
     assert all(0.0 <= r.pr <= 1.0 for r in got)
     assert all(r.pr == 0.0 for r in got if r.v is None)
+
+
+def test_strategies_agree_on_factor_ranks_of_real_rows(spark, sf_small):
+    from equiframe.operators import factors
+    from equiframe.plans.screener import panel
+
+    p = panel(spark, sf_small)
+    cols = ["desc_ticker", "audit_loaded_at", "pr_short_interest", "pr_short_ratio", "pr_float",
+            "pr_relative_volume"]
+    window = sorted(tuple(r) for r in factors.ownership_factors(p, "date", "window").select(*cols).collect())
+    bucketed = sorted(tuple(r) for r in factors.ownership_factors(p, "date", "bucketed").select(*cols).collect())
+    assert len(window) == len(bucketed) == p.count()
+    for a, b in zip(window, bucketed):
+        assert a[:2] == b[:2]
+        assert a[2:] == pytest.approx(b[2:], abs=1e-12)
