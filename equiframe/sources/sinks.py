@@ -59,16 +59,22 @@ def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
 
     Only the partitions present in the batch are read and rewritten. The batch
     must contain ``partition_col``; the key should include it. ``touched`` may
-    name the batch's partition values when the caller knows them, which saves
-    a pass over the batch. Partitions not yet stored are written straight in;
+    name the batch's partition values when the caller knows them; otherwise
+    the batch is staged once and its partition values are read back. Partitions not yet stored are written straight in;
     a stored one is merged into a staged copy first, so the write never
     overwrites files it is still reading.
     """
+    base = path.rstrip("/")
     if touched is None:
+        # Stage the batch once: its partition values then come from a cheap
+        # read of the staged files instead of a second run of its plan, and
+        # the merge below starts from written data (lineage cut).
+        staged_batch = f"{base}_staging/{uuid.uuid4().hex}-batch"
+        batch.write.mode("overwrite").parquet(staged_batch)
+        batch = spark.read.parquet(staged_batch)
         touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched:
         return
-    base = path.rstrip("/")
     stored = [v for v in touched if path_exists(spark, f"{base}/{partition_col}={v}")]
     existing = read_or_none(spark, path) if stored else None
     if existing is None:
