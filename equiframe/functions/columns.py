@@ -7,6 +7,7 @@ many columns at once, a DataFrame form.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -56,15 +57,27 @@ def r4(col: str | Column) -> Column:
 
 # --- parsing -----------------------------------------------------------------
 
+# Characters stripped from percent text: the sign, thousands separators and
+# the whitespace characters of a regex \s class.
+_PERCENT_NOISE = "%,\t\n\u000b\f\r "
+
+
 def parse_percent_col(col: str | Column, places: int = 4) -> Column:
-    """Percent text such as ``7.25%`` to the fraction 0.0725.
+    """Percent text such as ``7.25%`` to the fraction 0.0725, rounded half up.
 
     Blanks, a trailing ``%`` and thousands separators are ignored; anything
     that is then not a number (``-``, ``N/A``, empty, ``--``) gives NULL.
+    The text is read as an exact decimal and rounded at ``places - 2`` digits
+    (the same digits as the fraction at ``places``); the rounded percent is
+    then a whole number of units, so the final division is exact up to the
+    double nearest the decimal result.
     """
-    cleaned = F.regexp_replace(_c(col).cast("string"), r"[%,\s]", "")
+    cleaned = F.translate(_c(col).cast("string"), _PERCENT_NOISE, "")
     value = cleaned.try_cast(_PARSE_DECIMAL)
-    return F.round(value / F.lit(100), places).cast("double")
+    if places < 2:
+        return F.round(value / F.lit(100), places).cast("double")
+    units = F.rint(F.round(value, places - 2).cast("double") * F.lit(float(10 ** (places - 2))))
+    return units / F.lit(float(10 ** places))
 
 
 def parse_percent(df: DataFrame, cols: Iterable[str], places: int = 4) -> DataFrame:
@@ -124,11 +137,36 @@ def parse_yes_no(df: DataFrame, cols: dict[str, str]) -> DataFrame:
     return df.withColumns({out: yes_no_col(src) for out, src in cols.items()})
 
 
+def _layout_shape(fmt: str) -> str:
+    """A regex every text that ``fmt`` can parse matches (a cheap pre-check).
+
+    Digit fields accept any width, so the check never rejects a parsable text;
+    it only skips parse attempts that would fail, which are costly.
+    """
+    out, i = "(?i)^", 0
+    while i < len(fmt):
+        ch = fmt[i]
+        if ch == "'":
+            j = fmt.index("'", i + 1)
+            out += re.escape(fmt[i + 1:j])
+            i = j + 1
+            continue
+        if ch.isalpha():
+            while i < len(fmt) and fmt[i] == ch:
+                i += 1
+            out += r"[+-]?\d+" if ch == "y" else r"\d+"
+            continue
+        out += re.escape(ch)
+        i += 1
+    return out + "$"
+
+
 def parse_timestamp_col(col: str | Column,
                         formats: Sequence[str] = MIXED_TIMESTAMP_FORMATS) -> Column:
     """The first layout that parses the whole text, else NULL (session time zone)."""
     text = _c(col).cast("string")
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.when(text.rlike(_layout_shape(f)), F.try_to_timestamp(text, F.lit(f)))
+                        for f in formats])
 
 
 def parse_iso_timestamps(df: DataFrame, cols: Iterable[str]) -> DataFrame:

@@ -331,19 +331,25 @@ def technicals(panel: DataFrame) -> DataFrame:
                        *TECHNICAL_VENDOR_COLUMNS, *INDICATOR_COLUMNS)
 
 
-def date_dimension(spark, start: str = "2000-01-01", end: str = "2030-12-31") -> DataFrame:
-    """One row per calendar day from ``start`` up to but excluding ``end``.
+def calendar_rows(days: DataFrame, day: str = "d") -> DataFrame:
+    """Calendar attributes of each date in column ``day``.
 
     Weekday numbers run Sunday 0 to Saturday 6, so weekends are 0 and 6.
     """
-    days = spark.sql(
-        f"select explode(sequence(date'{start}', date_sub(date'{end}', 1), interval 1 day)) as d")
-    weekday = F.dayofweek("d") - 1
+    d = F.col(day)
+    weekday = F.dayofweek(d) - 1
     return days.select(
-        C.surrogate_key_col(F.date_format("d", "yyyy-MM-dd")).alias("sk_date"),
-        F.col("d").cast("timestamp").alias("dt_date"),
-        F.year("d").alias("qty_year"), F.quarter("d").alias("qty_quarter"),
-        F.month("d").alias("qty_month"), F.dayofmonth("d").alias("qty_day"),
-        F.date_format("d", "yyyy-MM-dd").alias("desc_iso_date"),
-        weekday.alias("qty_weekday"), F.dayofyear("d").alias("qty_day_of_year"),
+        C.surrogate_key_col(F.date_format(d, "yyyy-MM-dd")).alias("sk_date"),
+        d.cast("timestamp").alias("dt_date"),
+        F.year(d).alias("qty_year"), F.quarter(d).alias("qty_quarter"),
+        F.month(d).alias("qty_month"), F.dayofmonth(d).alias("qty_day"),
+        F.date_format(d, "yyyy-MM-dd").alias("desc_iso_date"),
+        weekday.alias("qty_weekday"), F.dayofyear(d).alias("qty_day_of_year"),
         weekday.isin(0, 6).alias("flag_weekend"))
+
+
+def date_dimension(spark, start: str = "2000-01-01", end: str = "2030-12-31") -> DataFrame:
+    """One calendar row per day from ``start`` up to but excluding ``end``."""
+    days = spark.sql(
+        f"select explode(sequence(date'{start}', date_sub(date'{end}', 1), interval 1 day)) as d")
+    return calendar_rows(days)

@@ -338,19 +338,20 @@ def min_row_check(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
     return check_min_rows(raw_screener(spark, root), SCREENER, n)
 
 
-def date_dimension_of_loads(spark: SparkSession, root: str) -> DataFrame:
-    """Calendar rows spanning the screener's load dates (end date included)."""
+def session_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar rows for every day from the first to the last load date (both included).
+
+    The bounds come from one aggregation over the raw load dates; the days
+    between them are generated from those two values.
+    """
     bounds = raw_screener(spark, root).agg(
         F.min(C.load_key_col("load_date")).alias("lo"), F.max(C.load_key_col("load_date")).alias("hi"))
     days = bounds.select(F.explode(F.sequence(
         F.to_date(F.col("lo").cast("string"), "yyyyMMdd"),
         F.to_date(F.col("hi").cast("string"), "yyyyMMdd"))).alias("d"))
-    weekday = F.dayofweek("d") - 1
-    return days.select(
-        C.surrogate_key_col(F.date_format("d", "yyyy-MM-dd")).alias("sk_date"),
-        F.col("d").cast("timestamp").alias("dt_date"),
-        F.year("d").alias("qty_year"), F.quarter("d").alias("qty_quarter"),
-        F.month("d").alias("qty_month"), F.dayofmonth("d").alias("qty_day"),
-        F.date_format("d", "yyyy-MM-dd").alias("desc_iso_date"),
-        weekday.alias("qty_weekday"), F.dayofyear("d").alias("qty_day_of_year"),
-        weekday.isin(0, 6).alias("flag_weekend"))
+    return facts.calendar_rows(days)
+
+
+def stage_asset_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Typed screener rows, one per raw row with repeats kept, before the panel rule."""
+    return staged_rows(spark, root)

@@ -105,3 +105,13 @@ def test_fill_defaults(spark):
     df = spark.createDataFrame([(None, 2.0), (1.0, 3.0)], "a double, b double")
     got = C.fill_defaults(df, {"a": F.col("b")}).collect()
     assert [r["a"] for r in got] == [2.0, 1.0]
+
+
+def test_calendar_weekends_and_length(spark):
+    from equiframe.operators.facts import date_dimension
+
+    cal = date_dimension(spark)
+    assert cal.count() == 11322
+    flags = {r.desc_iso_date: r.flag_weekend for r in cal.filter(
+        "desc_iso_date between '2024-01-05' and '2024-01-07'").collect()}
+    assert flags == {"2024-01-05": False, "2024-01-06": True, "2024-01-07": True}

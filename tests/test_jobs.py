@@ -45,3 +45,16 @@ def test_streams_resume_without_repeats(spark, odd_dir):
     assert _rows(streams.streaming_news_counts_by_posting_day(spark, odd_dir)) == counts
     latest = _rows(streams.streaming_latest_ticker_state(spark, odd_dir))
     assert len({r[0] for r in latest}) == len(latest)
+
+
+def test_session_calendar_spans_load_dates(spark, odd_dir):
+    import duckdb
+
+    from equiframe.plans.screener import session_calendar
+
+    lo, hi = duckdb.sql(
+        f"SELECT min(TRY_CAST(load_date AS INT)), max(TRY_CAST(load_date AS INT)) "
+        f"FROM read_parquet('{odd_dir}/screener_snapshots.parquet')").fetchall()[0]
+    days = sorted(r.desc_iso_date for r in session_calendar(spark, odd_dir).collect())
+    assert days[0].replace("-", "") == str(lo) and days[-1].replace("-", "") == str(hi)
+    assert len(days) == len(set(days))
