@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from equiframe.functions import columns as C
 from equiframe.operators import facts, factors, indicators, scores
 from equiframe.operators.ranking import choose_strategy, percentile_rank, pooled_rank_approx
-from equiframe.operators.staging import asset_panel, latest_load, price_sessions, stage_assets
+from equiframe.operators.staging import asset_panel, price_sessions, stage_assets
 from equiframe.sources.tables import SCREENER, read_table
 
 KEY = ["desc_ticker", "audit_loaded_at"]
@@ -28,6 +28,25 @@ def panel(spark: SparkSession, root: str) -> DataFrame:
     return asset_panel(raw_screener(spark, root))
 
 
+def newest_load_key(spark: SparkSession, root: str) -> int | None:
+    """The greatest load key of the raw screener: a one-column scan and one aggregate."""
+    return raw_screener(spark, root).agg(F.max(C.load_key_col("load_date"))).first()[0]
+
+
+def newest_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The panel of the newest load date only.
+
+    The date is found first and applied as a literal filter on the raw rows,
+    so the scan can skip other dates (whole partitions on a date-partitioned
+    source) and deduplication and staging only touch that date.
+    """
+    key = newest_load_key(spark, root)
+    raw = raw_screener(spark, root)
+    if key is None:
+        return asset_panel(raw.limit(0))
+    return asset_panel(raw.filter(C.load_key_col("load_date") == F.lit(int(key))))
+
+
 def staged_rows(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows, one per raw row (repeats kept)."""
     return stage_assets(raw_screener(spark, root))
@@ -54,7 +73,7 @@ def value_score(spark: SparkSession, root: str) -> DataFrame:
 
 def industry_value_leaders(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k best-value tickers against their industry on the newest load date."""
-    rows = factors.valuation_factors(latest_load(panel(spark, root))).select(
+    rows = factors.valuation_factors(newest_panel(spark, root)).select(
         "desc_ticker", "desc_industry", "audit_loaded_at",
         scores.value_score_col().alias("rt_value_score"))
     top = rows.orderBy(F.col("rt_value_score").desc_nulls_last(), F.col("desc_ticker").asc()).limit(k)
@@ -106,7 +125,7 @@ def company_maturity(spark: SparkSession, root: str) -> DataFrame:
 
 def dividend_facts(spark: SparkSession, root: str) -> DataFrame:
     """Dividend fact for the newest load date of the whole table."""
-    return facts.dividends(panel(spark, root))
+    return facts.dividends(newest_panel(spark, root))
 
 
 def fundamental_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -193,7 +212,7 @@ def pooled_momentum_rank_approx(spark: SparkSession, root: str, max_error: float
 
 
 def _performance(spark: SparkSession, root: str) -> DataFrame:
-    return facts.performance(panel(spark, root))
+    return facts.performance(newest_panel(spark, root))
 
 
 def performance_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -203,26 +222,26 @@ def performance_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def trend_signals(spark: SparkSession, root: str) -> DataFrame:
     """Uptrend, downtrend, recovery and overextension flags for the newest load date."""
-    return facts.trend_signals(facts.performance_inputs(panel(spark, root))).select(
+    return facts.trend_signals(facts.performance_inputs(newest_panel(spark, root))).select(
         *KEY, "flag_strong_uptrend", "flag_strong_downtrend", "flag_recovery", "flag_overextended")
 
 
 def momentum_acceleration(spark: SparkSession, root: str) -> DataFrame:
     """Differences between return horizons with acceleration labels, newest load date."""
-    return facts.momentum_acceleration(facts.performance_inputs(panel(spark, root))).select(
+    return facts.momentum_acceleration(facts.performance_inputs(newest_panel(spark, root))).select(
         *KEY, "rt_day_week", "desc_day_week", "rt_week_month", "desc_week_month",
         "rt_month_year", "desc_month_year")
 
 
 def drawdown_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Drawdown from the 52-week high, its label and two ratios, newest load date."""
-    return facts.drawdown_metrics(facts.performance_inputs(panel(spark, root))).select(
+    return facts.drawdown_metrics(facts.performance_inputs(newest_panel(spark, root))).select(
         *KEY, "rt_drawdown", "desc_drawdown", "rt_upside_downside", "rt_momentum_drawdown")
 
 
 def return_dispersion(spark: SparkSession, root: str) -> DataFrame:
     """Mean absolute intraday move and the spread of day, week and month, newest load date."""
-    return facts.return_dispersion(facts.performance_inputs(panel(spark, root))).select(
+    return facts.return_dispersion(facts.performance_inputs(newest_panel(spark, root))).select(
         *KEY, "rt_intraday_move", "rt_return_dispersion")
 
 
@@ -312,10 +331,12 @@ def latest_factor_scorecard(spark: SparkSession, root: str) -> DataFrame:
     Indicator windows read each ticker's history; ranks and peer bounds only
     need the newest date, so the date filter is applied before ranking.
     """
+    key = newest_load_key(spark, root)
     p = panel(spark, root)
     with_ind = indicators.technical_indicators(p)
-    newest = latest_load(with_ind)
-    strategy = choose_strategy(latest_load(p), factors.scope_columns("date"))
+    newest = with_ind.filter(F.col("audit_loaded_at") == F.lit(key))
+    today = newest_panel(spark, root)
+    strategy = choose_strategy(today, factors.scope_columns("date"))
     tech = factors.technical_factors(newest, strategy=strategy)
     fund = factors.growth_factor(factors.fundamental_factors(tech, strategy=strategy))
     own = factors.ownership_factors(fund, strategy=strategy)
@@ -325,7 +346,7 @@ def latest_factor_scorecard(spark: SparkSession, root: str) -> DataFrame:
         "rt_fundamental_score": scores.fundamental_score_col(),
         "rt_short_squeeze_score": scores.short_squeeze_score_col(),
     })
-    value = factors.valuation_factors(latest_load(p)).select(
+    value = factors.valuation_factors(today).select(
         *KEY, scores.value_score_col().alias("rt_value_score"))
     return scored.join(value, KEY, "left").select(
         *KEY, "desc_sector", "desc_industry", "rt_value_score", "rt_technical_score",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock parsing, adaptive execution for
 # runtime join selection, partition coalescing and skewed-partition splitting.
@@ -72,3 +72,16 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def new_run_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, so runs never collide."""
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint folder and read it back.
+
+    Used where a plan would otherwise run an expensive subtree twice (an
+    aggregate joined back to its own input, a maximum used to filter its own
+    input). The written copy also cuts the lineage, so a lost executor
+    recomputes from the copy rather than from the raw tables.
+    """
+    path = new_run_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
