@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiframe.llm import exact_dedup, mixing, quality
+from equiframe.llm import decontamination, exact_dedup, mixing, quality
 from equiframe.session import materialize
 from equiframe.sources.tables import read_table
 
@@ -28,3 +28,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     keyed = materialize(keyed, "mix-documents")
     mixed = mixing.apply_mix(keyed, mixing.plan_mix(keyed))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """For each document how many of its words lie in benchmark passages, and of which items."""
+    found = decontamination.find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    items = F.array_sort(F.transform("item_ids", lambda i: i.cast("string")))
+    return found.select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"))
