@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiframe.llm import decontamination, exact_dedup, mixing, quality
+from equiframe.llm import decontamination, exact_dedup, mixing, near_dedup, quality
 from equiframe.session import materialize
 from equiframe.sources.tables import read_table
 
@@ -38,3 +38,9 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.col("n_words").cast("long").alias("n_words"), F.size("hit_words").cast("long").alias("n_hit"),
         F.size("item_ids").cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents that share at least 80% of their four-word runs."""
+    found = near_dedup.find_near_copies(read_table(spark, root, "documents"), length=4)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
