@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiframe.llm import decontamination, exact_dedup, mixing, near_dedup, quality
+from equiframe.llm import decontamination, exact_dedup, html_extraction, license_scan, mixing, near_dedup, quality
 from equiframe.session import materialize
 from equiframe.sources.tables import read_table
 
@@ -44,3 +44,25 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents that share at least 80% of their four-word runs."""
     found = near_dedup.find_near_copies(read_table(spark, root, "documents"), length=4)
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices in each document, with the places of the phrases."""
+    found = license_scan.scan_licenses(read_table(spark, root, "documents"))
+    phrases = F.filter("matches", lambda m: m["phrase"])
+    places = F.flatten(F.transform(phrases, lambda m: m["places"]))
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return found.select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), F.size(places).cast("long").alias("n_base"),
+        F.array_min(places).cast("long").alias("first_word"), F.array_max(places).cast("long").alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0)).alias("score"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_extraction.extract_main_text(read_table(spark, root, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
