@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equiframe.llm.components import connected_components
+from equiframe.llm.hashing import BASE, coded_texts, mix, run_hashes, word_hashes
 from equiframe.llm.rows import drop_rows, keep_slots, row_keys
 from equiframe.session import materialize
 
@@ -26,33 +27,13 @@ SLACK = 5 * (0.8 * 0.2 / REGISTERS) ** 0.5
 HUB_CHOICES = 4
 
 _RANDOM = np.random.default_rng(20_231)
-_BYTE_VALUES = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
 _BAND_FACTORS = _RANDOM.integers(0, 2**64, BAND_REGISTERS, dtype=np.uint64) | np.uint64(1)
 _STAND_INS = _RANDOM.random((REGISTERS, REGISTERS))
-_BASE = 0x9E3779B97F4A7C15
-_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values evenly (the finaliser of SplitMix64)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def byte_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2 ** 64, for texts of up to ``size`` bytes."""
-    bases = np.full(size + 1, _BASE, dtype=np.uint64), np.full(size + 1, pow(_BASE, -1, 2**64), dtype=np.uint64)
-    for powers in bases:
-        powers[0] = 1
-        np.multiply.accumulate(powers, out=powers)
-    return bases
 
 
 def shingle_sets(texts: pd.Series, length: int) -> Iterator[np.ndarray]:
     """:func:`shingle_set` of every text, with shared tables."""
-    coded = [(text or "").encode("utf-8", "replace").lower() for text in texts]
-    powers = byte_powers(max(map(len, coded), default=0))
+    coded, powers = coded_texts(texts)
     return (shingle_set(data, length, powers) for data in coded)
 
 
@@ -62,20 +43,11 @@ def shingle_set(coded: bytes, length: int, powers: tuple[np.ndarray, np.ndarray]
     Words are separated by white space. A text with fewer words is one run; a
     text without words has none.
     """
-    data = np.frombuffer(coded, dtype=np.uint8)
-    inside = np.concatenate([[False], ~_IS_SPACE[data], [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.zeros(0, dtype=np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * powers[0][:len(data)], dtype=np.uint64)])
-    words = _mix((sums[ends] - sums[starts]) * powers[1][starts])
+    words = word_hashes(coded, powers)
+    if not len(words):
+        return words
     length = min(length, len(words))
-    count = len(words) - length + 1
-    runs = np.full(count, length, dtype=np.uint64)
-    for k in range(length):
-        runs = runs * np.uint64(_BASE) + words[k:k + count]
-    return np.unique(_mix(runs))
+    return np.unique(run_hashes(words, length))
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -85,7 +57,7 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     All sets share the ranks, so small sets agree as often as their similarity says.
     """
     buckets = ((shingles >> np.uint64(32)) * np.uint64(REGISTERS)) >> np.uint64(32)
-    keyed = np.sort((buckets << np.uint64(56)) | (_mix(shingles + np.uint64(1)) >> np.uint64(8)))
+    keyed = np.sort((buckets << np.uint64(56)) | (mix(shingles + np.uint64(1)) >> np.uint64(8)))
     bucket = (keyed >> np.uint64(56)).astype(np.int64)
     first = np.flatnonzero(np.diff(bucket, prepend=-1))
     used, minima = bucket[first], keyed[first] & np.uint64((1 << 56) - 1)
@@ -132,7 +104,7 @@ def band_buckets(nodes: DataFrame) -> DataFrame:
         for batch in batches:
             values = np.stack([np.frombuffer(x, dtype=np.uint16) for x in batch["registers"]]).astype(np.uint64)
             sums = (values.reshape(-1, BANDS, BAND_REGISTERS) * _BAND_FACTORS).sum(axis=2, dtype=np.uint64)
-            hashes = _mix(sums + np.arange(BANDS, dtype=np.uint64) * np.uint64(_BASE))
+            hashes = mix(sums + np.arange(BANDS, dtype=np.uint64) * np.uint64(BASE))
             yield pd.DataFrame({"node": np.repeat(batch["node"].to_numpy(), BANDS), "bucket": hashes.view(np.int64).ravel()})
 
     rows = materialize(nodes.select("node", "registers").mapInPandas(band, "node binary, bucket long"), "bands")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiframe.llm import decontamination, exact_dedup, html_extraction, license_scan, mixing, near_dedup, quality
+from equiframe.llm import (
+    decontamination, exact_dedup, html_extraction, license_scan, mixing, near_dedup, quality, suffix_dedup)
 from equiframe.session import materialize
 from equiframe.sources.tables import read_table
 
@@ -66,3 +67,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     found = html_extraction.extract_main_text(read_table(spark, root, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that occur more than once, at each place where they stand."""
+    return suffix_dedup.find_repeats(read_table(spark, root, "documents"))
