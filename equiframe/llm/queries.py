@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiframe.llm import (
-    decontamination, exact_dedup, html_extraction, license_scan, mixing, near_dedup, quality, suffix_dedup)
+    decontamination, exact_dedup, html_extraction, license_scan, mixing, near_dedup, pii_surrogates, quality,
+    suffix_dedup)
 from equiframe.session import materialize
 from equiframe.sources.tables import read_table
 
@@ -72,3 +73,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that occur more than once, at each place where they stand."""
     return suffix_dedup.find_repeats(read_table(spark, root, "documents"))
+
+
+def private_data_replaced(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with personal data replaced; the key is a setting, with a fixed one for trials."""
+    key = spark.conf.get("equiframe.surrogate.key", "trial")
+    return pii_surrogates.replace_entities(read_table(spark, root, "documents"), key)
