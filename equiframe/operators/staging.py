@@ -9,7 +9,7 @@ ticker and load date, which every per-ticker job reads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equiframe.functions import columns as C
@@ -185,21 +185,22 @@ def stage_assets(raw: DataFrame, run_ts: Column | None = None) -> DataFrame:
     return raw.select(*staged_expressions(run_ts))
 
 
+# What decides between rows of one ticker and date, greatest first. Exports number
+# their rows (`no`); the prices come last, for rows that share even that number.
+SNAPSHOT_ORDER = ("trades", "volume", "no", "price", "prev_close", "change")
+
+
 def dedupe_snapshots(raw: DataFrame) -> DataFrame:
     """One raw row per ticker and load date.
 
     Identical rows collapse; among differing rows for one ticker and date the
-    one with most trades, then largest volume, wins (the remaining columns only
-    make the choice deterministic). This is a single aggregation, so copies of
-    a hot key are combined map-side before the shuffle.
+    one with most trades, then largest volume, wins. The first row of an order
+    is asked for, not a whole-row aggregate, so the scan reads only the columns
+    that a job uses, and each task drops its own repeats before the shuffle.
     """
-    keys = ["ticker", "load_date"]
-    rest = [c for c in raw.columns if c not in keys + ["trades", "volume"]]
-    ordered = F.struct(
-        F.col("trades").alias("trades"), F.col("volume").alias("volume"),
-        *[F.col(f"`{c}`").alias(c) for c in rest])
-    best = raw.groupBy(*keys).agg(F.max(ordered).alias("_best"))
-    return best.select(*keys, *[F.col("_best")[c].alias(c) for c in ["trades", "volume"] + rest])
+    order = [F.col(c).desc_nulls_last() for c in SNAPSHOT_ORDER]
+    place = F.row_number().over(Window.partitionBy("ticker", "load_date").orderBy(*order))
+    return raw.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def asset_panel(raw: DataFrame, run_ts: Column | None = None) -> DataFrame:

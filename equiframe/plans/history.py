@@ -11,31 +11,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from equiframe.functions import columns as C
 from equiframe.operators import facts, identity, indicators
 from equiframe.operators.staging import asset_panel, price_sessions
 from equiframe.plans.news import _tag
 from equiframe.plans.screener import KEY, panel, raw_screener
-from equiframe.session import work_path
-from equiframe.sources.sinks import VersionedTable, high_water_mark, merge_upsert
+from equiframe.session import new_run_path, work_path
+from equiframe.sources.sinks import VersionedTable, high_water_mark, list_dirs, merge_upsert
 
 # Rows per ticker an indicator refresh needs before the new session: the
 # 200-row moving average needs 199 earlier rows; MACD's signal needs 33.
 LOOKBACK_ROWS = 199
+DAILY_PRICES = (
+    "sk_asset_ticker", "desc_ticker", "dt_session_date", "mnt_close_price", "qty_volume",
+    "mnt_previous_close_price", "pct_price_change", "audit_loaded_at")
 
 
 def _table(spark: SparkSession, root: str, name: str) -> str:
     return work_path(spark, "tables", _tag(root), name)
 
 
-def load_dates(raw: DataFrame) -> list[int]:
-    """Distinct load keys in ascending order (one small value per export date)."""
-    return sorted(r[0] for r in raw.select(C.load_key_col("load_date").alias("d"))
-                  .filter(F.col("d").isNotNull()).distinct().collect())
+def stage_by_date(df: DataFrame, name: str) -> tuple[DataFrame, list[int]]:
+    """Write ``df`` once, partitioned by load key, and list its dates in ascending order.
+
+    Jobs that go date by date then read one small folder per date instead of
+    deduplicating and typing the raw rows again for each.
+    """
+    spark = df.sparkSession
+    path = new_run_path(spark, name)
+    df.write.partitionBy("audit_loaded_at").parquet(path)
+    dates = sorted(int(d.split("=")[1]) for d in list_dirs(spark, path) if d.startswith("audit_loaded_at="))
+    return (spark.read.schema(df.schema).parquet(path) if dates else df.limit(0)), dates
+
+
+def rows_after(raw: DataFrame, mark: int) -> DataFrame:
+    """Raw rows of later load dates; the text comparison reaches the scan."""
+    return raw.filter(F.col("load_date") > F.lit(str(mark)))
 
 
-def _rows_of_date(raw: DataFrame, load: int) -> DataFrame:
-    return raw.filter(C.load_key_col("load_date") == F.lit(load))
+def _of_date(staged: DataFrame, load: int) -> DataFrame:
+    return staged.filter(F.col("audit_loaded_at") == load)
 
 
 # --- identity -----------------------------------------------------------------------
@@ -64,19 +78,20 @@ def identity_change_events(spark: SparkSession, root: str) -> DataFrame:
 def identity_snapshot_daily_replay(spark: SparkSession, root: str) -> DataFrame:
     """Apply the snapshot once per load date, each step seeing only that date.
 
-    Each date's result is committed as a new version of the history table in
-    one write, so a step is atomic; a rerun of a committed date is skipped and
-    an interrupted one is simply written again.
+    Each date that changes anything is committed as a new version of the
+    history table in one write, so a step is atomic. A rerun goes on after the
+    newest version; dates without changes are looked at again and change nothing.
     """
-    raw = raw_screener(spark, root)
     table = VersionedTable(spark, _table(spark, root, "identity_replay"))
-    for load in load_dates(raw):
-        done = table.latest_version()
-        if done is not None and done >= load:
-            continue
-        history = table.read(done) if done is not None else None
-        day = asset_panel(_rows_of_date(raw, load))
-        table.write(identity.apply_snapshot(history, day, load), load)
+    done = table.latest_version()
+    rows = asset_panel(rows_after(raw_screener(spark, root), done or 0))
+    staged, dates = stage_by_date(rows.select("desc_ticker", *identity.TRACKED, "audit_loaded_at"), "identity-days")
+    history = table.read(done) if done is not None else None
+    for load in dates:
+        day = _of_date(staged, load)
+        if history is None or not identity.snapshot_changes(history, day, load).isEmpty():
+            table.write(identity.apply_snapshot(history, day, load), load)
+            history = table.read(load)
     return table.read()
 
 
@@ -85,57 +100,48 @@ def identity_snapshot_daily_replay(spark: SparkSession, root: str) -> DataFrame:
 def upsert_daily_prices(spark: SparkSession, raw: DataFrame, path: str) -> None:
     """Merge every load date after the stored high-water mark, one date per run.
 
-    The mark is read once; each merged date then becomes the new mark, exactly
-    as a fresh run would read it back.
+    The mark is read once. Dates are merged in ascending order, so a run that
+    was stopped goes on at the first date that is missing.
     """
-    mark = high_water_mark(spark, path)
-    for load in load_dates(raw):
-        if load <= mark:
-            continue
-        batch = facts.daily_prices(asset_panel(_rows_of_date(raw, load))).select(
-            "sk_asset_ticker", "desc_ticker", "dt_session_date", "mnt_close_price", "qty_volume",
-            "mnt_previous_close_price", "pct_price_change", "audit_loaded_at")
-        merge_upsert(spark, path, batch, KEY, touched=[load])
-        mark = load
+    new = facts.daily_prices(asset_panel(rows_after(raw, high_water_mark(spark, path))))
+    staged, dates = stage_by_date(new.select(*DAILY_PRICES), "price-days")
+    for load in dates:
+        merge_upsert(spark, path, _of_date(staged, load), KEY, touched=[load])
 
 
 def incremental_daily_prices_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Daily price fact built one load date at a time by keyed merge."""
     path = _table(spark, root, "daily_prices_incremental")
     upsert_daily_prices(spark, raw_screener(spark, root), path)
-    return spark.read.parquet(path).select(
-        "sk_asset_ticker", "desc_ticker", "dt_session_date", "mnt_close_price", "qty_volume",
-        "mnt_previous_close_price", "pct_price_change", "audit_loaded_at")
+    return spark.read.parquet(path).select(*DAILY_PRICES)
 
 
 # --- technicals -----------------------------------------------------------------------
 
 def refresh_technicals(spark: SparkSession, raw: DataFrame, out_path: str, tail_path: str) -> None:
-    """Compute each new date's indicators from the stored per-ticker tail.
+    """Compute the new dates' indicators from the stored per-ticker tail, and merge them date by date.
 
     The tail holds the last ``LOOKBACK_ROWS`` sessions of every ticker (rows,
-    not dates, so tickers with gaps are exact). Each date writes its new tail
-    version, then merges its indicator rows into the output table; the tail of
-    the previous date is read, so a rerun of a date gives the same rows.
+    not dates, so tickers with gaps are exact) up to the date in its version.
+    Frames only look back, so one pass gives every new date the values that a
+    pass of its own would. The tail moves on after the last merge; a run that
+    was stopped before starts from the old tail and merges what is missing.
     """
     tail_table = VersionedTable(spark, tail_path)
+    before = tail_table.latest_version()
+    sessions = price_sessions(asset_panel(rows_after(raw, before or 0))).select("desc_ticker", "audit_loaded_at", "mnt_close_price")
+    new_rows, dates = stage_by_date(sessions, "technical-days")
+    if not dates:
+        return
     mark = high_water_mark(spark, out_path)
-    for load in load_dates(raw):
-        if load <= mark:
-            continue
-        before = tail_table.latest_version(below=load)
-        prior = tail_table.read(before) if before is not None else None
-        new_rows = price_sessions(asset_panel(_rows_of_date(raw, load))).select(
-            "desc_ticker", "audit_loaded_at", "mnt_close_price")
-        window_rows = new_rows if prior is None else prior.unionByName(new_rows)
-        computed = indicators.technical_indicators(window_rows)
-        order = Window.partitionBy("desc_ticker").orderBy(F.col("audit_loaded_at").desc())
-        tail = window_rows.withColumn("_n", F.row_number().over(order)) \
-            .filter(F.col("_n") <= LOOKBACK_ROWS).drop("_n")
-        tail_table.write(tail, load)
-        merge_upsert(spark, out_path, computed.filter(F.col("audit_loaded_at") == load).select(
-            *KEY, *indicators.INDICATOR_COLUMNS), KEY, touched=[load])
-        mark = load
+    window_rows = new_rows if before is None else tail_table.read(before).unionByName(new_rows)
+    computed = indicators.technical_indicators(window_rows).filter(F.col("audit_loaded_at") > max(mark, before or 0))
+    staged, missing = stage_by_date(computed.select(*KEY, *indicators.INDICATOR_COLUMNS), "technical-values")
+    for load in missing:
+        merge_upsert(spark, out_path, _of_date(staged, load), KEY, touched=[load])
+    order = Window.partitionBy("desc_ticker").orderBy(F.col("audit_loaded_at").desc())
+    tail = window_rows.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= LOOKBACK_ROWS).drop("_n")
+    tail_table.write(tail, dates[-1])
 
 
 def incremental_technicals_refresh(spark: SparkSession, root: str) -> DataFrame:
