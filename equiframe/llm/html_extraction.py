@@ -129,6 +129,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", ro
     recurring = elements.groupBy("host", "element").agg(F.count("*").alias("seen")).where(F.col("seen") >= least_pages)
     recurring = materialize(recurring.join(sizes, "host").where(F.col("seen") >= least_share * F.col("pages")).select("host", "element"), "site-templates")
     deleted = elements.join(recurring, ["host", "element"]).groupBy("row").agg(F.collect_set("element").alias("deleted"))
+    # Written first, so that Spark knows its size and leaves the texts in place where it is small.
+    deleted = materialize(deleted, "deleted-elements")
 
     left = parsed.join(deleted, "row", "left")
     kept = F.filter("blocks", lambda b: F.col("deleted").isNull() | ~F.arrays_overlap(b["elements"], F.col("deleted")))
