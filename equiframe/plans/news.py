@@ -110,7 +110,7 @@ def ingest_market_news(spark: SparkSession, root: str) -> DataFrame:
     base = work_path(spark, "tables", _tag(root))
     ingest_news(_headlines(spark, root), f"{base}/raw_market_news", f"{base}/archive_market_news")
     return spark.read.parquet(f"{base}/raw_market_news").select(
-        "title", "source", "date", "url", "category", "load_date")
+        "title", "source", "date", "url", "category", F.col("load_date").cast("string").alias("load_date"))
 
 
 def _tag(root: str) -> str:

@@ -53,8 +53,9 @@ def read_landed_csv(spark: SparkSession, path: str, load_date: str | None = None
 
 
 def archive_raw(batch: DataFrame, root: str) -> None:
-    """Archive a raw batch as Parquet under year/month/day of its load date."""
-    day = F.to_date(F.col("load_date"), "yyyyMMdd")
+    """Archive a raw batch, rows and headers as they came, under year/month/day of its load date."""
+    names = dict(zip(normalize_headers(batch).columns, batch.columns, strict=True))
+    day = F.to_date(batch[names["load_date"]], "yyyyMMdd")
     dated = batch.withColumns({
         "year": F.date_format(day, "yyyy"), "month": F.date_format(day, "MM"),
         "day": F.date_format(day, "dd")})
@@ -73,6 +74,6 @@ def ingest_news(batch: DataFrame, raw_table: str, archive_root: str | None = Non
     bound = bind_by_name(normalize_headers(batch), news_schema()).select(*columns)
     distinct = bound.dropDuplicates()
     if archive_root:
-        archive_raw(distinct, archive_root)
+        archive_raw(batch, archive_root)
     replace_partitions(distinct, raw_table, "load_date")
     return distinct
