@@ -8,6 +8,8 @@ Valuation is scaled against industry peers of the same load date.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,11 +120,12 @@ GROWTH_INPUTS = (
 )
 
 
-def fundamental_factors(panel: DataFrame, scope: str = "date", strategy: str | None = None) -> DataFrame:
-    """Shaped ratios plus 22 percentile ranks (quality and growth inputs)."""
-    shaped = liquidity_leverage_shapes(panel)
-    metrics = {f"pr_{m}": m for m in QUALITY_INPUTS + GROWTH_INPUTS}
-    return percentile_rank(shaped, metrics, scope_columns(scope), KEY, strategy)
+FUNDAMENTAL_METRICS = {f"pr_{m}": m for m in QUALITY_INPUTS + GROWTH_INPUTS}
+
+
+def fundamental_factors(panel: DataFrame, scope: str = "date", keep: Sequence[str] = ()) -> DataFrame:
+    """22 percentile ranks: margins, returns, shaped ratios, surprises and growth rates."""
+    return percentile_rank(liquidity_leverage_shapes(panel), FUNDAMENTAL_METRICS, scope_columns(scope), [*KEY, *keep])
 
 
 def growth_factor(factors: DataFrame) -> DataFrame:
@@ -152,19 +155,21 @@ def growth_factor(factors: DataFrame) -> DataFrame:
 
 # --- ownership and squeeze ------------------------------------------------------------
 
-def ownership_factors(panel: DataFrame, scope: str = "date", strategy: str | None = None) -> DataFrame:
+# The float is negated so that a smaller one ranks higher while NULL still ranks lowest.
+OWNERSHIP_METRICS = {
+    "pr_short_interest": "pct_short_interest_rate",
+    "pr_short_ratio": "rt_short_ratio",
+    "pr_float": "-qty_float_shares",
+    "pr_relative_volume": "rt_relative_volume_ratio",
+}
+
+
+def ownership_factors(panel: DataFrame, scope: str = "date", keep: Sequence[str] = ()) -> DataFrame:
     """Ranks of short interest, days to cover, negated float and relative volume.
 
-    Every ticker of the scope counts, shortable or not. The float is negated so
-    a smaller float ranks higher while NULL still ranks lowest.
+    Every ticker of the scope counts, shortable or not.
     """
-    metrics = {
-        "pr_short_interest": "pct_short_interest_rate",
-        "pr_short_ratio": "rt_short_ratio",
-        "pr_float": -F.col("qty_float_shares"),
-        "pr_relative_volume": "rt_relative_volume_ratio",
-    }
-    return percentile_rank(panel, metrics, scope_columns(scope), KEY, strategy)
+    return percentile_rank(panel, OWNERSHIP_METRICS, scope_columns(scope), [*KEY, *keep])
 
 
 def squeeze_gates(panel: DataFrame) -> DataFrame:
@@ -192,10 +197,14 @@ def momentum_inputs(panel: DataFrame) -> DataFrame:
         F.col("rt_blended_return") * F.col("rt_consistency") * (F.lit(1.0) + F.col("rt_drawdown")))
 
 
-def momentum_factors(panel: DataFrame, scope: str = "date", strategy: str | None = None) -> DataFrame:
-    ranked = percentile_rank(momentum_inputs(panel), {"_pr_momentum": "rt_momentum_raw"},
-                             scope_columns(scope), KEY, strategy)
-    return ranked.withColumn("rt_momentum_score", C.r4("_pr_momentum")).drop("_pr_momentum")
+MOMENTUM_METRICS = {"pr_momentum": "rt_momentum_raw"}
+
+
+def momentum_factors(panel: DataFrame, scope: str = "date", keep: Sequence[str] = ()) -> DataFrame:
+    """Blended return, consistency, drawdown and their product with its rounded rank."""
+    parts = ["rt_blended_return", "rt_consistency", "rt_drawdown", "rt_momentum_raw"]
+    ranked = percentile_rank(momentum_inputs(panel), MOMENTUM_METRICS, scope_columns(scope), [*KEY, *parts, *keep])
+    return ranked.withColumn("rt_momentum_score", C.r4("pr_momentum"))
 
 
 # --- technicals --------------------------------------------------------------------
@@ -212,13 +221,9 @@ def trend_regime(indicators: DataFrame) -> DataFrame:
                   + F.col("flag_sma50_above_sma200").cast("double") * 0.5)
 
 
-def technical_factors(indicators: DataFrame, scope: str = "date", strategy: str | None = None) -> DataFrame:
-    """Clamped, tent-shaped and trend inputs and their eight ranks.
-
-    Higher ATR and volatility rank higher.
-    """
-    regime = trend_regime(indicators)
-    shaped = regime.withColumns({
+def technical_inputs(indicators: DataFrame) -> DataFrame:
+    """Trend regime and the clamped, tent-shaped and trend values, before ranking."""
+    return trend_regime(indicators).withColumns({
         "rt_trend_20": F.lit(0.6) * F.col("rt_trend_regime")
         + F.lit(0.4) * C.clamp_col("pct_20_day_simple_moving_average_distance", 0.0, 0.08),
         "rt_trend_50": F.lit(0.6) * F.col("rt_trend_regime")
@@ -228,19 +233,36 @@ def technical_factors(indicators: DataFrame, scope: str = "date", strategy: str
         "rt_rsi_shaped": C.tent_col("rt_relative_strength_index_14", 60.0, 20.0),
         "rt_bollinger_z_shaped": C.tent_col("bb_z", 1.5, 1.0),
     })
-    metrics = {
-        "pr_trend_20": "rt_trend_20",
-        "pr_trend_50": "rt_trend_50",
-        "pr_rsi": "rt_rsi_shaped",
-        "pr_macd_histogram": "macd_histogram",
-        "pr_average_true_range": "rt_average_true_range",
-        "pr_volatility_week": "rt_volatility_week_clamped",
-        "pr_volatility_month": "rt_volatility_month_clamped",
-        "pr_bollinger_z": "rt_bollinger_z_shaped",
-    }
-    return percentile_rank(shaped, metrics, scope_columns(scope), KEY, strategy)
-
-
-TECHNICAL_RANKS = ("pr_trend_20", "pr_trend_50", "pr_rsi", "pr_macd_histogram",
-                   "pr_average_true_range", "pr_volatility_week", "pr_volatility_month",
-                   "pr_bollinger_z")
+
+
+# Higher average true range and volatility rank higher.
+TECHNICAL_METRICS = {
+    "pr_trend_20": "rt_trend_20",
+    "pr_trend_50": "rt_trend_50",
+    "pr_rsi": "rt_rsi_shaped",
+    "pr_macd_histogram": "macd_histogram",
+    "pr_average_true_range": "rt_average_true_range",
+    "pr_volatility_week": "rt_volatility_week_clamped",
+    "pr_volatility_month": "rt_volatility_month_clamped",
+    "pr_bollinger_z": "rt_bollinger_z_shaped",
+}
+
+
+def technical_factors(indicators: DataFrame, scope: str = "date", keep: Sequence[str] = ()) -> DataFrame:
+    """The trend regime and eight technical ranks."""
+    return percentile_rank(technical_inputs(indicators), TECHNICAL_METRICS, scope_columns(scope),
+                           [*KEY, "rt_trend_regime", *keep])
+
+
+# --- all families --------------------------------------------------------------------
+
+def rank_all_factors(indicators: DataFrame, scope: str = "date", keep: Sequence[str] = ()) -> DataFrame:
+    """The ranks of all families in one pass, with the growth factor and the momentum score.
+
+    ``indicators`` is the panel with its technical indicators. No rank depends
+    on another one, so all 35 metrics share one written copy of their inputs.
+    """
+    inputs = momentum_inputs(technical_inputs(liquidity_leverage_shapes(indicators)))
+    metrics = TECHNICAL_METRICS | FUNDAMENTAL_METRICS | OWNERSHIP_METRICS | MOMENTUM_METRICS
+    ranked = percentile_rank(inputs, metrics, scope_columns(scope), [*KEY, "rt_trend_regime", *keep])
+    return growth_factor(ranked).withColumn("rt_momentum_score", C.r4("pr_momentum"))

@@ -1,138 +1,61 @@
 """Percentile ranks: (rank - 1) / (n - 1), ascending, NULL lowest.
 
-Ties share the lowest rank, NULL rows count in n, and a lone row gets 0 —
-the semantics of SQL ``percent_rank`` with NULLS FIRST.
-
-Two exact strategies:
-
-* ``window``: ``percent_rank`` over a window partitioned by the ranking scope
-  (for example the load date). One task holds a whole scope group, so this is
-  only used while the largest group is proven small enough.
-* ``bucketed``: a distributed prefix count that never puts a whole group into
-  one task. Rows are reduced to (scope, metric, value) counts with map-side
-  combining, distinct values are split into ordered buckets by approximate
-  quantiles, counts are accumulated inside each bucket and offset by the
-  totals of earlier buckets. Bucket bounds only balance the work; the result is
-  exact wherever they fall. Heavy ties collapse into one counted value, so a
-  value held by a third of all rows costs one row.
-
-``auto`` counts the largest scope group (one aggregation) and picks the
-window while it stays under ``max_group_rows``.
+Ties share the lowest rank, NULL rows count in n, and a lone row gets 0, as in
+SQL ``percent_rank`` with NULLS FIRST.
+
+A window over a whole load date, or over all history, would sort each ranked
+group in one task. Here the distinct values of all metrics are counted and
+sorted across the cluster instead, so no group has to fit into a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_GROUP_ROWS = 2_000_000
-DEFAULT_BUCKETS = 256
-_CONF_STRATEGY = "equiframe.rank.strategy"
-_CONF_MAX_ROWS = "equiframe.rank.maxGroupRows"
-
-
-def _conf(df: DataFrame, key: str, default: str) -> str:
-    return df.sparkSession.conf.get(key, default)
-
+from equiframe.session import materialize
 
-def choose_strategy(df: DataFrame, by: Sequence[str], strategy: str | None = None,
-                    max_group_rows: int | None = None) -> str:
-    """Resolve ``auto`` to ``window`` or ``bucketed`` by the largest group's size."""
-    strategy = strategy or _conf(df, _CONF_STRATEGY, "auto")
-    if strategy != "auto":
-        return strategy
-    limit = max_group_rows or int(_conf(df, _CONF_MAX_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-    if by:
-        largest = df.groupBy(*by).count().agg(F.max("count")).first()[0]
-    else:
-        largest = df.count()
-    return "window" if (largest or 0) <= limit else "bucketed"
 
+def percentile_rank(df: DataFrame, metrics: Mapping[str, str], by: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` of every row and one exact percentile rank per entry of ``metrics``.
 
-def percentile_rank(df: DataFrame, metrics: Mapping[str, str | Column], by: Sequence[str],
-                    key: Sequence[str], strategy: str | None = None,
-                    max_group_rows: int | None = None,
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add one percentile-rank column per entry of ``metrics``.
+    ``metrics`` maps an output column to the SQL expression to rank; ``by`` is
+    the ranking scope (``[]`` ranks all rows together, NULL is a group of its
+    own). Rank all metrics of a table in one call: its rows are written once, with
+    only the columns asked for, and read for all of them.
 
-    ``metrics`` maps an output column name to the value to rank (a column name
-    or expression). ``by`` is the ranking scope (``[]`` ranks all rows
-    together); ``key`` identifies a row and is used to attach the ranks in the
-    distributed strategy.
+    Each distinct value is counted first, so a value that a third of all rows
+    hold costs one row. Counts are then sorted by range partitioning; a value's
+    rank is the count before it in its partition plus the totals of earlier ones.
     """
-    exprs = {name: (F.col(v) if isinstance(v, str) else v).cast("double")
-             for name, v in metrics.items()}
-    chosen = choose_strategy(df, by, strategy, max_group_rows)
-    if chosen == "window":
-        return _rank_by_window(df, exprs, by)
-    if chosen == "bucketed":
-        return _rank_by_buckets(df, exprs, by, key, buckets)
-    raise ValueError(f"unknown rank strategy {chosen!r}")
-
-
-def _rank_by_window(df: DataFrame, exprs: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
-    base = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
-    out = df
-    for name, expr in exprs.items():
-        out = out.withColumn(name, F.percent_rank().over(base.orderBy(expr.asc_nulls_first())))
-    return out
-
-
-def _rank_by_buckets(df: DataFrame, exprs: Mapping[str, Column], by: Sequence[str],
-                     key: Sequence[str], buckets: int) -> DataFrame:
-    names = list(exprs)
-    scope = list(by)
-    group = scope + ["_metric"]
-
-    # Long form: one row per (row key, metric). Key and scope may share columns.
-    carried = list(dict.fromkeys([*key, *scope]))
-    long = df.select(*carried, F.explode(F.array(*[
-        F.struct(F.lit(n).alias("_metric"), exprs[n].alias("_value")) for n in names
-    ])).alias("_m")).select(*carried, "_m._metric", "_m._value")
-
-    # Rows per distinct value; combined map-side, so ties cost one row each.
-    counts = long.groupBy(*group, "_value").agg(F.count(F.lit(1)).alias("_cnt"))
-
-    # Ordered bucket bounds per group from quantiles of the distinct values.
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.filter(F.col("_value").isNotNull()).groupBy(*group).agg(
-        F.percentile_approx("_value", probs, 10_000).alias("_bounds"))
-    bucketed = counts.join(bounds, group, "left").withColumn(
-        "_bucket",
-        F.when(F.col("_value").isNull(), F.lit(-1)).otherwise(
-            F.size(F.filter(F.coalesce("_bounds", F.array().cast("array<double>")),
-                            lambda b: b < F.col("_value")))))
-
-    # Running count of smaller values inside each bucket (bounded size).
-    in_bucket = Window.partitionBy(*group, "_bucket").orderBy(F.col("_value").asc_nulls_first()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    local = bucketed.withColumn("_before", F.coalesce(F.sum("_cnt").over(in_bucket), F.lit(0)))
-
-    # Offsets from the totals of earlier buckets (at most `buckets` rows per group).
-    totals = bucketed.groupBy(*group, "_bucket").agg(F.sum("_cnt").alias("_bucket_cnt"))
-    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*group)
-    offsets = totals.select(
-        *group, "_bucket",
-        F.coalesce(F.sum("_bucket_cnt").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_bucket_cnt").over(whole).alias("_n"))
-
-    # The rank side is renamed: it derives from `long`, and a self-join needs
-    # distinct column identities on each side.
-    ranks = local.join(offsets, group + ["_bucket"]).select(
-        *[F.col(c).alias(f"_rk{i}") for i, c in enumerate(scope)],
-        F.col("_metric").alias("_rk_metric"), F.col("_value").alias("_rk_value"),
-        F.when(F.col("_n") > 1, (F.col("_offset") + F.col("_before")) / (F.col("_n") - 1))
-         .otherwise(F.lit(0.0)).alias("_pr"))
-
-    cond = [F.col(c).eqNullSafe(F.col(f"_rk{i}")) for i, c in enumerate(scope)] + [
-        F.col("_metric") == F.col("_rk_metric"), F.col("_value").eqNullSafe(F.col("_rk_value"))]
-    ranked_long = long.join(ranks, cond, "inner").select(*key, "_metric", "_pr")
-    wide = ranked_long.groupBy(*key).agg(*[
-        F.max(F.when(F.col("_metric") == n, F.col("_pr"))).alias(n) for n in names])
-    return df.join(wide, list(key), "left")
+    values = F.array(*[F.expr(value).cast("double") for value in metrics.values()])
+    scope = F.struct(*by) if by else F.struct(F.lit(0))
+    rows = df.select(*keep, scope.alias("_scope"), values.alias("_values"), F.monotonically_increasing_id().alias("_row"))
+    rows = materialize(rows, "rank-values")
+    long = rows.select("_row", "_scope", F.posexplode("_values").alias("_metric", "_value"))
+
+    group, place = ["_scope", "_metric"], ["_scope", "_metric", "_part"]
+    counts = long.groupBy(*group, "_value").agg(F.count("*").alias("_count"))
+    counts = counts.repartitionByRange(*group, "_value").withColumn("_part", F.spark_partition_id())
+    counts = materialize(counts, "rank-counts")
+
+    def before(window):
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    parts = counts.groupBy(*place).agg(F.sum("_count").alias("_held"))
+    parts = parts.select(
+        *place, F.sum("_held").over(Window.partitionBy(*group)).alias("_all"),
+        F.coalesce(F.sum("_held").over(before(Window.partitionBy(*group).orderBy("_part"))), F.lit(0)).alias("_earlier"))
+    below = F.coalesce(F.sum("_count").over(before(Window.partitionBy(*place).orderBy("_value"))), F.lit(0))
+    ranks = counts.withColumn("_below", below).join(parts, place).select(
+        *group, "_value", ((F.col("_earlier") + F.col("_below")) / F.greatest(F.col("_all") - 1, F.lit(1))).alias("_rank"))
+
+    # NULL is lowest, so its rank is 0 and needs no lookup.
+    ranked = long.where("_value is not null").join(ranks, [*group, "_value"]).groupBy("_row").agg(
+        *[F.max(F.when(F.col("_metric") == i, F.col("_rank"))).alias(name) for i, name in enumerate(metrics)])
+    return rows.join(ranked, "_row", "left").select(*keep, *[F.coalesce(name, F.lit(0.0)).alias(name) for name in metrics])
 
 
 def pooled_rank_approx(df: DataFrame, value: str, out: str,

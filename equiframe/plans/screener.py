@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from equiframe.functions import columns as C
 from equiframe.operators import facts, factors, indicators, scores
-from equiframe.operators.ranking import choose_strategy, percentile_rank, pooled_rank_approx
+from equiframe.operators.ranking import percentile_rank, pooled_rank_approx
 from equiframe.operators.staging import asset_panel, price_sessions, stage_assets
 from equiframe.sources.tables import SCREENER, read_table
 
@@ -166,7 +166,7 @@ def squeeze_gates(spark: SparkSession, root: str) -> DataFrame:
 
 def short_squeeze_score(spark: SparkSession, root: str) -> DataFrame:
     """Short-squeeze score from four ownership ranks; 0 unless shortable."""
-    return factors.ownership_factors(panel(spark, root)).select(
+    return factors.ownership_factors(panel(spark, root), keep=["flag_shortable_asset"]).select(
         *KEY, scores.short_squeeze_score_col().alias("rt_short_squeeze_score"))
 
 
@@ -200,8 +200,7 @@ def momentum_factors(spark: SparkSession, root: str) -> DataFrame:
 def pooled_momentum_rank(spark: SparkSession, root: str) -> DataFrame:
     """Momentum percentile rank pooled over every load date (exact)."""
     inputs = factors.momentum_inputs(panel(spark, root))
-    return percentile_rank(inputs, {"rt_momentum_pooled_rank": "rt_momentum_raw"}, [], KEY).select(
-        *KEY, "rt_momentum_pooled_rank")
+    return percentile_rank(inputs, {"rt_momentum_pooled_rank": "rt_momentum_raw"}, [], KEY)
 
 
 def pooled_momentum_rank_approx(spark: SparkSession, root: str, max_error: float = 0.001) -> DataFrame:
@@ -289,7 +288,7 @@ def technical_facts(spark: SparkSession, root: str) -> DataFrame:
 def technical_factors(spark: SparkSession, root: str) -> DataFrame:
     """Clamped, tent-shaped and trend inputs and their eight per-date ranks."""
     return factors.technical_factors(_indicators(spark, root)).select(
-        *KEY, "rt_trend_regime", *factors.TECHNICAL_RANKS)
+        *KEY, "rt_trend_regime", *factors.TECHNICAL_METRICS)
 
 
 def technical_score(spark: SparkSession, root: str) -> DataFrame:
@@ -300,29 +299,22 @@ def technical_score(spark: SparkSession, root: str) -> DataFrame:
 
 def squeeze_momentum_score(spark: SparkSession, root: str) -> DataFrame:
     """0.7 squeeze + 0.3 technical for shortable tickers, else 0."""
-    tech = factors.technical_factors(_indicators(spark, root)).select(
-        *KEY, scores.technical_score_col().alias("rt_technical_score"))
-    own = factors.ownership_factors(panel(spark, root))
-    joined = own.join(tech, KEY, "left")
-    return joined.select(*KEY, scores.squeeze_momentum_score_col().alias("rt_squeeze_momentum_score"))
+    inputs = factors.technical_inputs(indicators.technical_indicators(panel(spark, root)))
+    ranked = percentile_rank(inputs, factors.TECHNICAL_METRICS | factors.OWNERSHIP_METRICS, factors.scope_columns("date"),
+                             [*KEY, "rt_trend_regime", "flag_shortable_asset"])
+    return ranked.withColumn("rt_technical_score", scores.technical_score_col()).select(
+        *KEY, scores.squeeze_momentum_score_col().alias("rt_squeeze_momentum_score"))
 
 
 # --- panel of all factors ---------------------------------------------------------
 
 def factor_panel(p: DataFrame, scope: str = "date") -> DataFrame:
-    """Every factor family as columns of the panel rows (all tickers).
+    """The ranks of every factor family and the valuation inputs of each panel row.
 
-    Indicators need each ticker's history, so they are computed first; the
-    rank families then share one exchange by load date. All families rank
-    the same rows in the same groups, so the group-size check that picks the
-    rank strategy runs once for all of them.
+    Indicators need each ticker's history, so they are computed before ranking.
     """
-    strategy = choose_strategy(p, factors.scope_columns(scope))
-    with_ind = indicators.technical_indicators(p)
-    tech = factors.technical_factors(with_ind, scope, strategy)
-    fund = factors.growth_factor(factors.fundamental_factors(tech, scope, strategy))
-    own = factors.ownership_factors(fund, scope, strategy)
-    return factors.momentum_factors(own, scope, strategy)
+    return factors.rank_all_factors(indicators.technical_indicators(p), scope,
+                                    ["desc_industry", "flag_shortable_asset", *factors.VALUATION_INPUTS])
 
 
 def latest_factor_scorecard(spark: SparkSession, root: str) -> DataFrame:
@@ -335,18 +327,13 @@ def latest_factor_scorecard(spark: SparkSession, root: str) -> DataFrame:
     p = panel(spark, root)
     with_ind = indicators.technical_indicators(p)
     newest = with_ind.filter(F.col("audit_loaded_at") == F.lit(key))
-    today = newest_panel(spark, root)
-    strategy = choose_strategy(today, factors.scope_columns("date"))
-    tech = factors.technical_factors(newest, strategy=strategy)
-    fund = factors.growth_factor(factors.fundamental_factors(tech, strategy=strategy))
-    own = factors.ownership_factors(fund, strategy=strategy)
-    mom = factors.momentum_factors(own, strategy=strategy)
-    scored = mom.withColumns({
+    ranked = factors.rank_all_factors(newest, keep=["desc_sector", "desc_industry", "flag_shortable_asset"])
+    scored = ranked.withColumns({
         "rt_technical_score": scores.technical_score_col(),
         "rt_fundamental_score": scores.fundamental_score_col(),
         "rt_short_squeeze_score": scores.short_squeeze_score_col(),
     })
-    value = factors.valuation_factors(today).select(
+    value = factors.valuation_factors(newest_panel(spark, root)).select(
         *KEY, scores.value_score_col().alias("rt_value_score"))
     return scored.join(value, KEY, "left").select(
         *KEY, "desc_sector", "desc_industry", "rt_value_score", "rt_technical_score",

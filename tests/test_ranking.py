@@ -1,4 +1,4 @@
-"""Percentile ranks: both exact strategies against a brute-force count, and the
+"""Percentile ranks: exact ones against a brute-force count and SQL's own rank, the
 approximate pooled rank against its stated error."""
 
 from __future__ import annotations
@@ -30,16 +30,14 @@ def _brute_ranks(rows):
     return out
 
 
-@pytest.mark.parametrize("strategy", ["window", "bucketed"])
-def test_known_answer_nulls_lowest_ties_shared(spark, strategy):
+def test_known_answer_nulls_lowest_ties_shared(spark):
     df = spark.createDataFrame([(1, i, v) for i, v in enumerate([None, None, 1.0, 1.0, 2.0])],
                                "g int, k int, v double")
-    got = percentile_rank(df, {"pr": "v"}, ["g"], ["k"], strategy=strategy).orderBy("k").collect()
+    got = percentile_rank(df, {"pr": "v"}, ["g"], ["k"]).orderBy("k").collect()
     assert [r.pr for r in got] == [0.0, 0.0, 0.5, 0.5, 1.0]
 
 
-@pytest.mark.parametrize("strategy", ["window", "bucketed"])
-def test_matches_brute_force_with_hot_group_and_ties(spark, strategy):
+def test_matches_brute_force_with_hot_group_and_ties(spark):
     random.seed(11)
     rows = []
     k = 0
@@ -51,8 +49,7 @@ def test_matches_brute_force_with_hot_group_and_ties(spark, strategy):
             rows.append((g, k, v))
             k += 1
     df = spark.createDataFrame(rows, "g int, k int, v double")
-    got = percentile_rank(df, {"pr": "v", "pr_neg": -df["v"]}, ["g"], ["k"],
-                          strategy=strategy, buckets=8)
+    got = percentile_rank(df, {"pr": "v", "pr_neg": "-v"}, ["g"], ["k"])
     want = _brute_ranks(rows)
     want_neg = _brute_ranks([(g, k, None if v is None else -v) for g, k, v in rows])
     for r in got.collect():
@@ -61,12 +58,18 @@ def test_matches_brute_force_with_hot_group_and_ties(spark, strategy):
 
 
 def test_ranks_over_all_rows_when_unscoped(spark):
-    rows = [(0, i, float(i % 17)) for i in range(200)]
+    rows = [(i % 3, i, float(i % 17)) for i in range(200)]
     df = spark.createDataFrame(rows, "g int, k int, v double")
-    a = {r.k: r.pr for r in percentile_rank(df, {"pr": "v"}, [], ["k"], strategy="window").collect()}
-    b = {r.k: r.pr for r in percentile_rank(df, {"pr": "v"}, [], ["k"], strategy="bucketed",
-                                            buckets=4).collect()}
-    assert a == pytest.approx(b)
+    got = {r.k: r.pr for r in percentile_rank(df, {"pr": "v"}, [], ["k"]).collect()}
+    assert got == pytest.approx(_brute_ranks([(0, k, v) for _, k, v in rows]))
+
+
+def test_null_scope_is_a_group_and_repeated_rows_stay(spark):
+    rows = [(None, 1, 5.0), (None, 1, 5.0), (None, 2, float("nan")), (1, 3, None), (1, 3, None)]
+    df = spark.createDataFrame(rows, "g int, k int, v double")
+    got = sorted(tuple(r) for r in percentile_rank(df, {"pr": "v"}, ["g"], ["k"]).collect())
+    assert got == [(1, 0.0), (1, 0.0), (2, 1.0), (3, 0.0), (3, 0.0)]
+    assert percentile_rank(df.limit(0), {"pr": "v"}, ["g"], ["k"]).collect() == []
 
 
 def test_approximate_pooled_rank_within_error(spark):
@@ -81,16 +84,26 @@ def test_approximate_pooled_rank_within_error(spark):
     assert all(r.pr == 0.0 for r in got if r.v is None)
 
 
-def test_strategies_agree_on_factor_ranks_of_real_rows(spark, sf_small):
+def test_factor_ranks_of_real_rows_equal_the_sql_rank(spark, sf_small):
     from equiframe.operators import factors
     from equiframe.plans.screener import panel
 
     p = panel(spark, sf_small)
-    cols = ["desc_ticker", "audit_loaded_at", "pr_short_interest", "pr_short_ratio", "pr_float",
-            "pr_relative_volume"]
-    window = sorted(tuple(r) for r in factors.ownership_factors(p, "date", "window").select(*cols).collect())
-    bucketed = sorted(tuple(r) for r in factors.ownership_factors(p, "date", "bucketed").select(*cols).collect())
-    assert len(window) == len(bucketed) == p.count()
-    for a, b in zip(window, bucketed):
+    ranks = [f"percent_rank() over (partition by audit_loaded_at order by {value} nulls first) as {name}"
+             for name, value in factors.OWNERSHIP_METRICS.items()]
+    want = sorted(tuple(r) for r in p.selectExpr(*factors.KEY, *ranks).collect())
+    got = sorted(tuple(r) for r in factors.ownership_factors(p).collect())
+    assert len(got) == len(want) > 0
+    for a, b in zip(got, want):
         assert a[:2] == b[:2]
         assert a[2:] == pytest.approx(b[2:], abs=1e-12)
+
+
+def test_all_factor_ranks_share_one_copy_of_their_inputs(spark, sf_small):
+    from equiframe.plans.screener import factor_panel, panel
+
+    ranked = factor_panel(panel(spark, sf_small))
+    assert len([c for c in ranked.columns if c.startswith("pr_")]) == 35
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
+    # The rows, their values to look up, and the counted values with their totals.
+    assert plan.count("Relation [") <= 4
