@@ -118,30 +118,42 @@ def incremental_daily_prices_upsert(spark: SparkSession, root: str) -> DataFrame
 
 # --- technicals -----------------------------------------------------------------------
 
+def sessions_with_tail(new_rows: DataFrame, tail: VersionedTable) -> DataFrame:
+    """New panel rows below the stored last sessions of each ticker, so that indicators see their history.
+
+    Tail rows hold only the key and the close; their other columns are NULL.
+    """
+    before = tail.read()
+    return new_rows if before is None else new_rows.unionByName(before, allowMissingColumns=True)
+
+
+def last_sessions(sessions: DataFrame) -> DataFrame:
+    """The last ``LOOKBACK_ROWS`` sessions of every ticker: rows, not dates, so tickers with gaps are exact."""
+    order = Window.partitionBy("desc_ticker").orderBy(F.col("audit_loaded_at").desc())
+    rows = sessions.select(*KEY, "mnt_close_price").withColumn("_n", F.row_number().over(order))
+    return rows.filter(F.col("_n") <= LOOKBACK_ROWS).drop("_n")
+
+
 def refresh_technicals(spark: SparkSession, raw: DataFrame, out_path: str, tail_path: str) -> None:
     """Compute the new dates' indicators from the stored per-ticker tail, and merge them date by date.
 
-    The tail holds the last ``LOOKBACK_ROWS`` sessions of every ticker (rows,
-    not dates, so tickers with gaps are exact) up to the date in its version.
     Frames only look back, so one pass gives every new date the values that a
     pass of its own would. The tail moves on after the last merge; a run that
     was stopped before starts from the old tail and merges what is missing.
     """
     tail_table = VersionedTable(spark, tail_path)
-    before = tail_table.latest_version()
-    sessions = price_sessions(asset_panel(rows_after(raw, before or 0))).select("desc_ticker", "audit_loaded_at", "mnt_close_price")
+    before = tail_table.latest_version() or 0
+    sessions = price_sessions(asset_panel(rows_after(raw, before))).select(*KEY, "mnt_close_price")
     new_rows, dates = stage_by_date(sessions, "technical-days")
     if not dates:
         return
     mark = high_water_mark(spark, out_path)
-    window_rows = new_rows if before is None else tail_table.read(before).unionByName(new_rows)
-    computed = indicators.technical_indicators(window_rows).filter(F.col("audit_loaded_at") > max(mark, before or 0))
+    window_rows = sessions_with_tail(new_rows, tail_table)
+    computed = indicators.technical_indicators(window_rows).filter(F.col("audit_loaded_at") > max(mark, before))
     staged, missing = stage_by_date(computed.select(*KEY, *indicators.INDICATOR_COLUMNS), "technical-values")
     for load in missing:
         merge_upsert(spark, out_path, _of_date(staged, load), KEY, touched=[load])
-    order = Window.partitionBy("desc_ticker").orderBy(F.col("audit_loaded_at").desc())
-    tail = window_rows.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= LOOKBACK_ROWS).drop("_n")
-    tail_table.write(tail, dates[-1])
+    tail_table.write(last_sessions(window_rows), dates[-1])
 
 
 def incremental_technicals_refresh(spark: SparkSession, root: str) -> DataFrame:

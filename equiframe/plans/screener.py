@@ -308,12 +308,12 @@ def squeeze_momentum_score(spark: SparkSession, root: str) -> DataFrame:
 
 # --- panel of all factors ---------------------------------------------------------
 
-def factor_panel(p: DataFrame, scope: str = "date") -> DataFrame:
+def factor_panel(with_indicators: DataFrame, scope: str = "date") -> DataFrame:
     """The ranks of every factor family and the valuation inputs of each panel row.
 
     Indicators need each ticker's history, so they are computed before ranking.
     """
-    return factors.rank_all_factors(indicators.technical_indicators(p), scope,
+    return factors.rank_all_factors(with_indicators, scope,
                                     ["desc_industry", "flag_shortable_asset", *factors.VALUATION_INPUTS])
 
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from equiframe.plans import news, ratings
+from pyspark.sql import functions as F
+
+from equiframe.operators.quality import rating_checks
+from equiframe.plans import news, ratings, screener
+from equiframe.session import work_path
 from equiframe.streaming import jobs as streams
 
 
@@ -24,12 +28,36 @@ def test_news_scoring_is_restart_safe(spark, sf_small):
     assert stored == union
 
 
-def test_ratings_merge_is_idempotent_and_bounded(spark, sf_small):
-    first = _rows(ratings.asset_ratings(spark, sf_small).drop("audit_created_at"))
-    again = ratings.asset_ratings(spark, sf_small)
-    assert _rows(again.drop("audit_created_at")) == first
-    assert again.groupBy("sk_asset_ticker", "audit_loaded_at").count().filter("count > 1").count() == 0
+def test_ratings_resume_and_equal_single_scores(spark, sf_small):
+    names = ["value", "technical", "short_squeeze", "squeeze_momentum", "fundamental"]
+    key = ["desc_ticker", "audit_loaded_at"]
+    raw, scored = screener.raw_screener(spark, sf_small), news.score_news_sentiment(spark, sf_small)
+    dates = sorted(r[0] for r in raw.select("load_date").distinct().collect())
+    middle = dates[len(dates) // 2 - 1]
+    path, tail = work_path(spark, "split-ratings"), work_path(spark, "split-ratings-tail")
+    # The first run sees only the earlier dates, the second one all.
+    ratings.refresh_ratings(raw.where(raw.load_date <= middle), scored, path, tail)
+    ratings.refresh_ratings(raw, scored, path, tail)
+    rated = spark.read.parquet(path)
+
+    full = ratings.asset_ratings(spark, sf_small)
+    columns = [*key, *ratings.SCORE_COLUMNS]
+    assert _rows(rated.select(*columns)) == _rows(full.select(*columns))
+    run_times = _rows(full.select("audit_created_at"))
+    assert _rows(ratings.asset_ratings(spark, sf_small).select("audit_created_at")) == run_times
+    for name in names:
+        alone = getattr(screener, f"{name}_score")(spark, sf_small).join(full.select(*key), key, "left_semi")
+        assert _rows(full.select(*key, f"rt_{name}_score")) == _rows(alone.select(*key, f"rt_{name}_score"))
+
+
+def test_a_wrong_stored_rating_is_reported(spark, sf_small):
     assert ratings.rating_score_checks(spark, sf_small).count() == 0
+    stored = ratings.asset_ratings(spark, sf_small)
+    # Made-up faults: one score out of bounds, one overall score that does not follow from its parts.
+    bad = stored.limit(1).withColumn("rt_value_score", F.lit(1.5)).unionByName(
+        stored.limit(1).withColumn("rt_overall_score", F.col("rt_overall_score") + 0.01))
+    found = rating_checks(bad.unionByName(stored)).select("flag_out_of_bounds", "flag_inconsistent_overall")
+    assert _rows(found) == [(False, True), (True, True)]
 
 
 def test_news_ingest_reruns_safely(spark, sf_small):

@@ -100,9 +100,10 @@ def test_factor_ranks_of_real_rows_equal_the_sql_rank(spark, sf_small):
 
 
 def test_all_factor_ranks_share_one_copy_of_their_inputs(spark, sf_small):
+    from equiframe.operators.indicators import technical_indicators
     from equiframe.plans.screener import factor_panel, panel
 
-    ranked = factor_panel(panel(spark, sf_small))
+    ranked = factor_panel(technical_indicators(panel(spark, sf_small)))
     assert len([c for c in ranked.columns if c.startswith("pr_")]) == 35
     plan = ranked._jdf.queryExecution().optimizedPlan().toString()
     # The rows, their values to look up, and the counted values with their totals.
