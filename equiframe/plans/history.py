@@ -8,6 +8,9 @@ without duplicates.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -97,14 +100,14 @@ def identity_snapshot_daily_replay(spark: SparkSession, root: str) -> DataFrame:
 
 # --- daily prices -----------------------------------------------------------------------
 
-def upsert_daily_prices(spark: SparkSession, raw: DataFrame, path: str) -> None:
-    """Merge every load date after the stored high-water mark, one date per run.
+def upsert_by_date(raw: DataFrame, path: str, build: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge what ``build`` makes of every load date after the stored high-water mark.
 
     The mark is read once. Dates are merged in ascending order, so a run that
     was stopped goes on at the first date that is missing.
     """
-    new = facts.daily_prices(asset_panel(rows_after(raw, high_water_mark(spark, path))))
-    staged, dates = stage_by_date(new.select(*DAILY_PRICES), "price-days")
+    spark = raw.sparkSession
+    staged, dates = stage_by_date(build(asset_panel(rows_after(raw, high_water_mark(spark, path)))), "new-days")
     for load in dates:
         merge_upsert(spark, path, _of_date(staged, load), KEY, touched=[load])
 
@@ -112,10 +115,52 @@ def upsert_daily_prices(spark: SparkSession, raw: DataFrame, path: str) -> None:
 def incremental_daily_prices_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Daily price fact built one load date at a time by keyed merge."""
     path = _table(spark, root, "daily_prices_incremental")
-    upsert_daily_prices(spark, raw_screener(spark, root), path)
+    upsert_by_date(raw_screener(spark, root), path, lambda panel: facts.daily_prices(panel).select(*DAILY_PRICES))
     return spark.read.parquet(path).select(*DAILY_PRICES)
 
 
+def incremental_company_facts_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Stored fundamentals, ownership and valuation facts brought up to date, and their main columns side by side.
+
+    Each table has its own high-water mark, so one that lags after a stop
+    catches up. The three are written at the same time, since each merge is small.
+    """
+    builds = {"fundamentals": facts.fundamentals, "ownership": facts.ownership, "valuation": facts.valuation}
+    paths = {name: _table(spark, root, f"{name}_incremental") for name in builds}
+    raw = raw_screener(spark, root)
+    with ThreadPoolExecutor(len(builds)) as pool:
+        for done in [pool.submit(upsert_by_date, raw, paths[name], build) for name, build in builds.items()]:
+            done.result()
+    fundamentals, ownership, valuation = (spark.read.parquet(path) for path in paths.values())
+    return fundamentals.select(
+        *KEY, "desc_return_on_assets", "desc_profit_margin", "desc_current_ratio", "desc_company_maturity",
+    ).join(ownership.select(*KEY, "desc_float_shares", "desc_institutional_ownership", "desc_short_interest"), KEY, "left").join(
+        valuation.select(*KEY, "mnt_market_capitalization", "rt_price_earnings_ratio", "desc_analyst_recommendation",
+                         "flag_price_below_target"), KEY, "left")
+
+
+def reprocess_recent_prices(raw: DataFrame, path: str, loads: int = 200) -> None:
+    """Merge the newest ``loads`` load dates again, so that corrected exports reach the stored prices.
+
+    A stored row with the same ticker and load date is replaced whole, new ones
+    are added and none is deleted; older dates are neither read nor written.
+    """
+    spark = raw.sparkSession
+    recent = raw.select("load_date").distinct().orderBy(F.desc("load_date")).limit(loads)
+    first = recent.agg(F.min("load_date")).first()[0]
+    if first is None:
+        return
+    staged, dates = stage_by_date(facts.daily_prices(asset_panel(raw.where(F.col("load_date") >= first))), "corrected-days")
+    merge_upsert(spark, path, staged, KEY, touched=dates)
+
+
+def prices_with_averages(stored: DataFrame) -> DataFrame:
+    """Stored prices with the moving averages of their closes, so a corrected close reaches later averages."""
+    return indicators.moving_averages(stored).select(
+        *KEY, "mnt_open_price", "mnt_high_price", "mnt_low_price", "mnt_close_price",
+        "qty_trades", "qty_volume", "sma_20", "sma_50", "sma_200")
+
+
 # --- technicals -----------------------------------------------------------------------
 
 def sessions_with_tail(new_rows: DataFrame, tail: VersionedTable) -> DataFrame:
