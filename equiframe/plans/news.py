@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from equiframe.operators import news
 from equiframe.operators.staging import stage_market_news as stage_news_rows
 from equiframe.plans.screener import staged_rows
-from equiframe.session import work_path
+from equiframe.session import materialize, work_path
 from equiframe.sources.ingest import ingest_news
 from equiframe.sources.sinks import merge_upsert, read_or_none
 from equiframe.sources.tables import HEADLINES, LEXICON, PAGES, PUBLISHERS, read_table
@@ -81,8 +81,12 @@ def score_news_sentiment_into(spark: SparkSession, root: str, table: str,
     if start is not None and end is not None:
         articles = articles.filter(F.col("audit_loaded_at").between(start, end))
     stored = read_or_none(spark, table)
-    todo = news.unscored_articles(articles, stored)
-    fetched = news.attach_pages(todo, read_table(spark, root, PAGES))
+    todo = materialize(news.unscored_articles(articles, stored), "unscored-articles")
+    if stored is not None and todo.isEmpty():
+        return stored
+    # Only the pages of unscored articles are parsed, and each once.
+    wanted = read_table(spark, root, PAGES).join(todo.select(F.col("desc_news_url").alias("url")), "url", "left_semi")
+    fetched = materialize(news.attach_pages(todo, wanted), "fetched-articles")
     scored = news.score_articles(fetched, read_table(spark, root, LEXICON)).select(*news.SCORED_COLUMNS)
     merge_upsert(spark, table, scored, ARTICLE_KEY)
     return spark.read.parquet(table)

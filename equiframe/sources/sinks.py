@@ -77,6 +77,9 @@ def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
         return
     stored = [v for v in touched if path_exists(spark, f"{base}/{partition_col}={v}")]
     existing = read_or_none(spark, path) if stored else None
+    if len(touched) > 1:
+        # Rows of one date go to few tasks, so each date gets few files.
+        batch = batch.hint("rebalance", partition_col)
     if existing is None:
         batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(partition_col).parquet(path)

@@ -38,6 +38,8 @@ def test_ratings_resume_and_equal_single_scores(spark, sf_small):
     # The first run sees only the earlier dates, the second one all.
     ratings.refresh_ratings(raw.where(raw.load_date <= middle), scored, path, tail)
     ratings.refresh_ratings(raw, scored, path, tail)
+    # A stop after the merge and before the mark: the same dates are rated again.
+    ratings.refresh_ratings(raw, scored, path, work_path(spark, "lost-tail"))
     rated = spark.read.parquet(path)
 
     full = ratings.asset_ratings(spark, sf_small)
