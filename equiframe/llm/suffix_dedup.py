@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equiframe.llm.hashing import coded_texts, run_hashes, word_hashes
-from equiframe.llm.rows import keep_slots, row_keys
+from equiframe.llm.rows import repeated_rows, keep_slots, row_keys
 from equiframe.session import materialize
 
 ANCHOR_WORDS = 8
-# Suffixes of one anchor that are sorted together; more are dealt into parts of about this size.
-SUFFIXES_PER_SORT = 100_000
 
 
 def minimiser_positions(runs: np.ndarray, width: int) -> np.ndarray:
@@ -44,8 +42,9 @@ def find_repeats(docs: DataFrame, text: str = "text", row_id: str = "doc_id", le
     Suffixes are kept where the hash of eight words is the smallest of its
     surroundings, so any two copies of a passage keep the same ones, and at
     least one. Anchors that occur once are dropped before any text moves. The
-    rest are sorted by the words that follow, and once more by the words before;
-    neighbours are compared, and matches extended to both sides. Overlapping
+    rest are sorted across the cluster by the words that follow, and once more by
+    the words before; neighbours are compared, also where one task's range ends
+    and the next begins, and matches extended to both sides. Overlapping
     matches of a document are joined. One row per passage and occurrence, the
     first one included. Words are separated by white space and A-Z lower-cased.
     Null, empty and short texts have no passages; of rows repeated in full each
@@ -69,13 +68,13 @@ def find_repeats(docs: DataFrame, text: str = "text", row_id: str = "doc_id", le
     kind = docs.schema[row_id].dataType.simpleString()
     placed = rows.mapInPandas(anchors, f"key_a long, key_b long, row long, id {kind}, anchor long, place int")
     placed = materialize(placed, "suffix-anchors")
-    shared = placed.groupBy("anchor").agg(F.count("*").alias("seen")).where("seen > 1")
-    part = F.pmod(F.xxhash64("row"), F.ceil(F.col("seen") / SUFFIXES_PER_SORT)).cast("int").alias("part")
-    shared = materialize(placed.join(shared, "anchor").select(*keys, "row", "id", "anchor", "place", part), "shared-anchors")
+    shared = materialize(repeated_rows(placed, "anchor").select(*keys, "row", "id", "anchor", "place"), "shared-anchors")
 
-    wanted = shared.groupBy("row", "id", *keys).agg(F.collect_list(F.struct("place", "anchor", "part")).alias("places"))
+    wanted = shared.groupBy("row", "id", *keys).agg(F.collect_list(F.struct("place", "anchor")).alias("places"))
     texts = keep_slots(rows.select(*keys, "text"), shared.select(F.col("key_a").alias("key")), F.col("key_a")).dropDuplicates(keys)
 
+    suffix = "row long, place int, anchor long, after binary, before binary"
+
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             coded, powers = coded_texts(batch["text"])
@@ -83,29 +82,44 @@ def find_repeats(docs: DataFrame, text: str = "text", row_id: str = "doc_id", le
                 words, at = word_hashes(data, powers), np.array([p["place"] for p in places])
                 after, before = _context(words, at, least_words), _context(words[::-1], len(words) - at, least_words)
                 yield pd.DataFrame({
-                    "row": row, "place": at, "anchor": [p["anchor"] for p in places], "part": [p["part"] for p in places],
+                    "row": row, "place": at, "anchor": [p["anchor"] for p in places],
                     "after": [x.tobytes() for x in after], "before": [x.tobytes() for x in before]})
 
-    cut = texts.join(wanted, keys).select("row", "text", "places").mapInPandas(suffixes, "row long, place int, anchor long, part int, after binary, before binary")
+    cut = texts.join(wanted, keys).select("row", "text", "places").mapInPandas(suffixes, suffix)
     cut = materialize(cut, "suffixes")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
+        """Matches between neighbours, then the first and last suffix of the range, which have neighbours elsewhere."""
+        first = last = None
         for batch in batches:
-            batch = batch if last is None else pd.concat([last, batch], ignore_index=True)
+            if last is None:
+                first = batch.head(1)
+            else:
+                batch = pd.concat([last, batch], ignore_index=True)
             last = batch.tail(1)
             sides = [np.frombuffer(b"".join(batch[c]), dtype=">u4").reshape(len(batch), -1) for c in ("after", "before")]
-            anchor, part = batch["anchor"].to_numpy(), batch["part"].to_numpy()
+            anchor = batch["anchor"].to_numpy()
             right, left = (_common(x[1:], x[:-1]) for x in sides)
-            same = (anchor[1:] == anchor[:-1]) & (part[1:] == part[:-1]) & (right + left >= least_words)
+            same = (anchor[1:] == anchor[:-1]) & (right + left >= least_words)
             for own in (batch[1:][same], batch[:-1][same]):
                 place = own["place"].to_numpy()
-                yield pd.DataFrame({"row": own["row"], "start": place - left[same], "end": place + right[same]})
-
-    dealt = cut.repartition("anchor", "part")
-    matches = [dealt.sortWithinPartitions("anchor", "part", *order, "row", "place").mapInPandas(compare, "row long, start int, end int")
-               for order in (("after", "before"), ("before", "after"))]
-    spans = materialize(matches[0].unionByName(matches[1]).distinct(), "repeat-matches")
+                yield pd.DataFrame({"row": own["row"], "start": place - left[same], "end": place + right[same]}).reindex(columns=columns)
+        if last is not None:
+            yield pd.concat([first, last]).drop_duplicates(["row", "place"]).reindex(columns=columns)
+
+    schema = f"{suffix}, start int, end int"
+    columns = [field.split()[0] for field in schema.split(", ")]
+
+    def matches(*sides: str) -> DataFrame:
+        order = ("anchor", *sides, "row", "place")
+        ranges = cut.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compare, schema)
+        ranges = materialize(ranges, "neighbour-matches")
+        # Two rows for each range, so one task holds them all.
+        edges = ranges.where("anchor is not null").select("row", "place", "anchor", "after", "before")
+        edges = edges.coalesce(1).sortWithinPartitions(*order).mapInPandas(compare, schema)
+        return ranges.unionByName(edges).where("start is not null").select("row", "start", "end")
+
+    spans = materialize(matches("after", "before").unionByName(matches("before", "after")).distinct(), "repeat-matches")
     along = Window.partitionBy("row").orderBy("start", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
