@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from equiframe.llm.components import connected_components
 from equiframe.llm.hashing import BASE, coded_texts, mix, run_hashes, word_hashes
-from equiframe.llm.rows import drop_rows, join_by_key, keep_slots, repeated_rows, row_keys
+from equiframe.llm.rows import drop_rows, keep_slots, row_keys
 from equiframe.session import materialize
 
 # 40 bands of 6 registers: two sets of similarity 0.8 share no band once in 200,000 pairs, 0.85 once in 100 million.
@@ -23,8 +24,6 @@ MANTISSA_BITS = 10
 ACCIDENT = 2.0 ** -MANTISSA_BITS / 3
 # Five standard deviations of the similarity that REGISTERS registers estimate at 0.8.
 SLACK = 5 * (0.8 * 0.2 / REGISTERS) ** 0.5
-# Later hub choices serve groups in which the first hub is not similar to all; they end after so many without a new link.
-IDLE_CHOICES = 2
 
 _RANDOM = np.random.default_rng(20_231)
 _BAND_FACTORS = _RANDOM.integers(0, 2**64, BAND_REGISTERS, dtype=np.uint64) | np.uint64(1)
@@ -108,8 +107,9 @@ def band_buckets(nodes: DataFrame) -> DataFrame:
             yield pd.DataFrame({"node": np.repeat(batch["node"].to_numpy(), BANDS), "bucket": hashes.view(np.int64).ravel()})
 
     rows = materialize(nodes.select("node", "registers").mapInPandas(band, "node binary, bucket long"), "bands")
-    rows = materialize(repeated_rows(rows, "bucket"), "shared-bands")
-    return rows.join(rows.groupBy("node").agg(F.sum("seen").alias("fame")), "node").select("bucket", "node", "fame")
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    rows = materialize(rows.join(shared, "bucket"), "shared-bands")
+    return rows.join(rows.groupBy("node").agg(F.sum("size").alias("fame")), "node").select("bucket", "node", "fame")
 
 
 def propose_pairs(buckets: DataFrame, choice: int) -> DataFrame:
@@ -119,8 +119,8 @@ def propose_pairs(buckets: DataFrame, choice: int) -> DataFrame:
     bucket. Nodes whose component already holds the hub are left out.
     """
     order = F.col("fame") if choice == 0 else F.xxhash64(F.lit(choice), "bucket", "node")
-    hubs = buckets.groupBy("bucket").agg(F.max(F.struct(order.alias("rank"), "node", "root")).alias("hub"), F.count("*").alias("seen"))
-    pairs = join_by_key(buckets, hubs, "bucket").where(F.col("root") != F.col("hub.root"))
+    hubs = buckets.groupBy("bucket").agg(F.max(F.struct(order.alias("rank"), "node", "root")).alias("hub"))
+    pairs = buckets.join(hubs, "bucket").where(F.col("root") != F.col("hub.root"))
     return pairs.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
 
 
@@ -142,8 +142,8 @@ def find_near_copies(docs: DataFrame, text: str = "text", row_id: str = "doc_id"
     Null and blank texts are linked with nothing. An empty table gives an empty
     result.
 
-    Each node is compared with one hub per bucket, again with new hubs until
-    ``IDLE_CHOICES`` choices in a row add no link. What links two components
+    Each node is compared with one hub per bucket, again with new hubs as long
+    as they add links. What links two components
     can only be missed if no common bucket of any pair between them ever has one
     of the pair as its hub.
     """
@@ -171,18 +171,13 @@ def find_near_copies(docs: DataFrame, text: str = "text", row_id: str = "doc_id"
             close = [estimated_similarity(a, b) >= percent / 100 - SLACK for a, b in zip(batch["registers_a"], batch["registers_b"], strict=True)]
             yield batch.loc[close, ["a", "b"]]
 
-    choice = idle = 0
-    while idle < IDLE_CHOICES:
+    for choice in count():
         if roots is None:
             placed = buckets.withColumn("root", F.col("node"))
         else:
-            placed = materialize(buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed-buckets")
+            placed = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         pairs = similar_pairs(propose_pairs(placed, choice), nodes).mapInPandas(likely, "a binary, b binary")
         pairs = materialize(pairs, "likely-pairs")
-        choice += 1
-        if roots is not None and pairs.isEmpty():
-            idle += 1
-            continue
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes.drop("registers"), "node")
         wanted = materialize(wanted, "texts-to-compare")
         rows = docs.select(*row_keys(F.col(row_id), F.col(text)), F.col(text).alias("text"))
@@ -191,10 +186,8 @@ def find_near_copies(docs: DataFrame, text: str = "text", row_id: str = "doc_id"
         both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         both = both.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
         new = materialize(both.mapInPandas(decide, "a binary, b binary"), "near-links")
-        if roots is not None and new.isEmpty():
-            idle += 1
-            continue
-        idle = 0
+        if choice and new.isEmpty():
+            break
         links = new if links is None else links.unionByName(new)
         roots = connected_components(links)
 

@@ -59,23 +59,18 @@ def keep_slots(df: DataFrame, keys: DataFrame, key: Column, bits: int = 26) -> D
     return found.where(F.expr("shiftrightunsigned(_slot_mask, _slot_bit) & 1L = 1L")).drop("_slot_word", "_slot_mask", "_slot_bit")
 
 
-def join_by_key(df: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """Inner join of the written table ``df`` with ``facts``, which tells how many rows of ``df`` have a key (``seen``).
+def repeated_rows(df: DataFrame, key: str) -> DataFrame:
+    """Rows of the written table ``df`` whose ``key`` occurs more than once.
 
-    A key that holds over a thousandth of all rows would crowd one task of the
-    join. There are fewer than a thousand such keys at any size, so their facts
+    A key that holds over a thousandth of all rows would crowd one task of a
+    join by key. There are fewer than a thousand such keys at any size, so they
     are broadcast and their rows stay in place.
     """
-    facts = materialize(facts, f"facts-by-{key}")
+    counts = materialize(df.groupBy(key).agg(F.count("*").alias("seen")).where("seen > 1"), f"repeated-{key}")
     heavy = F.col("seen") > df.count() / 1000
-    marked = df.join(F.broadcast(facts.where(heavy).select(key, F.lit(True).alias("_heavy"))), key, "left")
-    light = marked.where("_heavy is null").drop("_heavy").join(facts.where(~heavy), key)
-    return df.join(F.broadcast(facts.where(heavy)), key).unionByName(light)
-
-
-def repeated_rows(df: DataFrame, key: str) -> DataFrame:
-    """Rows of the written table ``df`` whose ``key`` occurs more than once, and how often (``seen``)."""
-    return join_by_key(df, df.groupBy(key).agg(F.count("*").alias("seen")).where("seen > 1"), key)
+    marked = df.join(F.broadcast(counts.where(heavy).select(key, F.lit(True).alias("_heavy"))), key, "left")
+    light = marked.where("_heavy is null").join(counts.where(~heavy), key, "left_semi")
+    return marked.where("_heavy").unionByName(light).drop("_heavy")
 
 
 def drop_rows(docs: DataFrame, dropped: DataFrame, repeated: DataFrame, row_id: str, text: str) -> DataFrame:
