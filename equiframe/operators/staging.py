@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from equiframe.functions import columns as C
 
@@ -156,6 +157,19 @@ DROPPED_COLUMNS = (
     "return_5_year", "return_10_year", "return_since_inception",
 )
 
+
+def screener_schema() -> T.StructType:
+    """The raw export's columns with their landed types: text wherever staging has to parse it."""
+    text = {*TEXT_COLUMNS, *PERCENT_COLUMNS, *TIMESTAMP_COLUMNS, *BOOLEAN_COLUMNS, RANGE_COLUMN[0], "load_date"}
+    text |= {c for c in DROPPED_COLUMNS if c.startswith("performance_")}
+    whole = {"no", "trades"}
+    numbers = [*DOUBLE_COLUMNS, *MILLIONS_COLUMNS, *PRICE_COLUMNS, *COUNT_COLUMNS, "short_interest"]
+    names = dict.fromkeys([*TEXT_COLUMNS, *numbers, *PERCENT_COLUMNS, *TIMESTAMP_COLUMNS, *BOOLEAN_COLUMNS, RANGE_COLUMN[0],
+                           *DROPPED_COLUMNS, "load_date"])
+    return T.StructType([T.StructField(c, T.StringType() if c in text else T.LongType() if c in whole else T.DoubleType())
+                         for c in names])
+
+
 IDENTITY_COLUMNS = ("desc_company", "desc_sector", "desc_industry", "desc_country",
                     "desc_exchange", "desc_index")
 

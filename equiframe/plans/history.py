@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equiframe.operators import facts, identity, indicators
-from equiframe.operators.staging import asset_panel, price_sessions
+from equiframe.operators.staging import asset_panel, price_sessions, screener_schema
 from equiframe.plans.news import _tag
 from equiframe.plans.screener import KEY, panel, raw_screener
 from equiframe.session import new_run_path, work_path
+from equiframe.sources.ingest import ingest_screener
 from equiframe.sources.sinks import VersionedTable, high_water_mark, list_dirs, merge_upsert
 
 # Rows per ticker an indicator refresh needs before the new session: the
@@ -55,6 +56,13 @@ def _of_date(staged: DataFrame, load: int) -> DataFrame:
     return staged.filter(F.col("audit_loaded_at") == load)
 
 
+def ingest_screener_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Land the screener export rows into a raw table partitioned by load date, and archive them as they came."""
+    table, schema = _table(spark, root, "raw_screener"), screener_schema()
+    ingest_screener(raw_screener(spark, root), schema, table, _table(spark, root, "archive_screener"))
+    return spark.read.schema(schema).parquet(table).select(*schema.names)
+
+
 # --- identity -----------------------------------------------------------------------
 
 def asset_identity_history(spark: SparkSession, root: str) -> DataFrame:

@@ -36,15 +36,12 @@ def newest_load_key(spark: SparkSession, root: str) -> int | None:
 def newest_panel(spark: SparkSession, root: str) -> DataFrame:
     """The panel of the newest load date only.
 
-    The date is found first and applied as a literal filter on the raw rows,
-    so the scan can skip other dates (whole partitions on a date-partitioned
-    source) and deduplication and staging only touch that date.
+    The date is found first and compared as text, as the export holds it. So
+    the comparison reaches the scan, which can skip other dates, and only that
+    date is deduplicated and staged.
     """
-    key = newest_load_key(spark, root)
-    raw = raw_screener(spark, root)
-    if key is None:
-        return asset_panel(raw.limit(0))
-    return asset_panel(raw.filter(C.load_key_col("load_date") == F.lit(int(key))))
+    key, raw = newest_load_key(spark, root), raw_screener(spark, root)
+    return asset_panel(raw.filter(F.col("load_date") == F.lit(str(key))))
 
 
 def staged_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -77,3 +77,15 @@ def ingest_news(batch: DataFrame, raw_table: str, archive_root: str | None = Non
         archive_raw(batch, archive_root)
     replace_partitions(distinct, raw_table, "load_date")
     return distinct
+
+
+def ingest_screener(batch: DataFrame, schema: T.StructType, raw_table: str, archive_root: str | None = None) -> None:
+    """Land screener rows: archive the batch as it came, bind by name, write by load date.
+
+    Headers may differ in case, order and punctuation; columns that the export
+    lacks are null, and values that do not fit their type too. Repeated rows
+    stay, because quality checks count them. A rerun replaces its load dates.
+    """
+    if archive_root:
+        archive_raw(batch, archive_root)
+    replace_partitions(bind_by_name(normalize_headers(batch), schema), raw_table, "load_date")

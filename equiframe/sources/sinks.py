@@ -95,8 +95,11 @@ def merge_upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequenc
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Overwrite only the partitions present in ``df`` (reruns replace their dates)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    """Overwrite only the partitions present in ``df`` (reruns replace their dates).
+
+    Rows of one partition meet in few tasks first, so each gets few files; large ones are split.
+    """
+    df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(partition_col).parquet(path)
 
 
