@@ -57,7 +57,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 # test runs never share state. The default carries the state format version,
 # which changes whenever stored state from older code must not be resumed.
 NAMESPACE_CONF = "equiframe.state.namespace"
-DEFAULT_NAMESPACE = "state-v3"
+DEFAULT_NAMESPACE = "state-v4"
 
 
 def state_namespace(spark: SparkSession) -> str:

@@ -1,10 +1,11 @@
 """Structured Streaming jobs over landed exports.
 
-Each job reads its source folder as a file stream (any arrival order), folds
-every micro-batch into a state table and keeps Spark's checkpoint in the
-shared checkpoint folder, so a restart resumes where it stopped. State tables
-are versioned by batch id: a replayed batch rebuilds its version from the
-version before it, which makes the sink idempotent.
+Each job reads its source folder as a file stream (any arrival order) and keeps
+Spark's checkpoint in the shared checkpoint folder, so a restart resumes where
+it stopped. News jobs write what each micro-batch adds, already aggregated, and
+combine these parts when the result is read, so a batch costs no more as history
+grows. The ticker state has one narrow row per ticker and is rewritten as a new
+version. Both are stored by batch id, so a replayed batch replaces its own rows.
 """
 
 from __future__ import annotations
@@ -15,28 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiframe.functions import columns as C
-from equiframe.operators.staging import stage_assets
-from equiframe.sources.sinks import VersionedTable
+from equiframe.operators.staging import SNAPSHOT_ORDER
+from equiframe.sources.sinks import VersionedTable, read_or_none
 
 
-def run_into_versioned_table(stream: DataFrame, table_path: str, checkpoint: str,
-                             fold: Callable[[DataFrame | None, DataFrame], DataFrame],
-                             trigger_once: bool = True) -> VersionedTable:
-    """Fold each micro-batch into ``table_path`` with ``fold(previous_state, batch)``."""
-    spark = stream.sparkSession
-    table = VersionedTable(spark, table_path)
+def run_batches(stream: DataFrame, checkpoint: str, write_batch: Callable[[DataFrame, int], None]) -> None:
+    """Handle everything that has arrived since the checkpoint, then stop."""
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
 
+def run_into_parts(stream: DataFrame, table: str, checkpoint: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """Store ``aggregate(batch)`` of each micro-batch and return all parts, still to be combined."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        before = table.latest_version(below=batch_id)
-        previous = table.read(before) if before is not None else None
-        table.write(fold(previous, batch), batch_id)
+        aggregate(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if trigger_once:
-        query.awaitTermination()
-    return table
+    run_batches(stream, checkpoint, write_batch)
+    parts = read_or_none(stream.sparkSession, table)
+    return None if parts is None else parts.drop("batch")
 
 
 def stream_glob(path: str) -> str:
@@ -52,7 +49,7 @@ def stream_glob(path: str) -> str:
     return f"{head}/{{{last}}}"
 
 
-def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """A Parquet folder (or file) as a stream, with the schema of its current files."""
     schema = spark.read.parquet(path).schema
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch) \
@@ -61,25 +58,22 @@ def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> Dat
 
 # --- market news: first sighting of each URL ----------------------------------------------
 
-def _first_seen_fold(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    rows = batch.filter(F.col("url").isNotNull()).select(
-        "url", C.load_key_col("load_date").alias("load"),
-        F.struct("title", "source", "category").alias("item"))
-    merged = rows if previous is None else previous.unionByName(rows)
-    return merged.groupBy("url", "load").agg(F.min("item").alias("item"))
+def _sightings(batch: DataFrame) -> DataFrame:
+    return batch.filter(F.col("url").isNotNull()).groupBy("url", C.load_key_col("load_date").alias("load")).agg(
+        F.min(F.struct("title", "source", "category")).alias("item"))
 
 
 def market_news_first_seen(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
     """One row per URL: earliest load date, its least title / source / category, date count.
 
-    The state is kept at (URL, load date) grain, so a late older date simply
+    Parts are kept at (URL, load date) grain, so a late older date simply
     becomes the new first sighting.
     """
-    state = run_into_versioned_table(read_stream(spark, source), table, checkpoint, _first_seen_fold).read()
-    if state is None:
+    parts = run_into_parts(read_stream(spark, source), table, checkpoint, _sightings)
+    if parts is None:
         return spark.createDataFrame([], "url string, first_load int, title string, source string, "
                                          "category string, qty_load_dates bigint")
-    first = state.groupBy("url").agg(
+    first = parts.groupBy("url", "load").agg(F.min("item").alias("item")).groupBy("url").agg(
         F.min(F.struct("load", "item")).alias("f"), F.count(F.lit(1)).alias("qty_load_dates"))
     return first.select("url", F.col("f.load").alias("first_load"), F.col("f.item.title").alias("title"),
                         F.col("f.item.source").alias("source"), F.col("f.item.category").alias("category"),
@@ -88,37 +82,34 @@ def market_news_first_seen(spark: SparkSession, source: str, table: str, checkpo
 
 # --- screener: latest state per ticker ----------------------------------------------------
 
-def _latest_fold(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    cols = [c for c in batch.columns if c not in ("ticker", "load_date", "trades", "volume")]
-    rows = batch.select("ticker", F.struct(
-        C.load_key_col("load_date").alias("_load"), F.col("trades"), F.col("volume"),
-        F.col("load_date"), *[F.col(f"`{c}`") for c in cols]).alias("best"))
-    merged = rows if previous is None else previous.unionByName(rows)
-    return merged.groupBy("ticker").agg(F.max("best").alias("best"))
-
-
 def latest_ticker_state(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
     """The newest panel row of every ticker, kept as exports stream in.
 
-    Ordering by (load date, trades, volume, the rest of the row) means a late
-    older export never replaces a newer state, and within one date the panel's
-    most-trades-then-volume row wins.
+    Rows are ordered by load date and then as the panel orders repeated rows, so
+    a late older export never replaces a newer state.
     """
-    state = run_into_versioned_table(read_stream(spark, source), table, checkpoint, _latest_fold).read()
-    raw = state.select("ticker", "best.*").drop("_load")
-    return stage_assets(raw).select("desc_ticker", "audit_loaded_at", "mnt_close_price", "qty_volume",
-                                    "pct_price_change", "desc_news_url")
+    state = VersionedTable(spark, table)
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        best = F.struct(C.load_key_col("load_date").alias("load"), *SNAPSHOT_ORDER, "news_url")
+        rows = batch.groupBy("ticker").agg(F.max(best).alias("best"))
+        before = state.latest_version(below=batch_id)
+        if before is not None:
+            rows = state.read(before).unionByName(rows).groupBy("ticker").agg(F.max("best").alias("best"))
+        state.write(rows, batch_id)
+
+    run_batches(read_stream(spark, source), checkpoint, write_batch)
+    rows = state.read()
+    if rows is None:
+        return spark.createDataFrame([], "desc_ticker string, audit_loaded_at int, mnt_close_price decimal(10,2), "
+                                         "qty_volume bigint, pct_price_change double, desc_news_url string")
+    return rows.select("ticker", "best.*").select(
+        F.col("ticker").alias("desc_ticker"), F.col("load").alias("audit_loaded_at"), C.price_col("price").alias("mnt_close_price"),
+        C.count_col("volume").alias("qty_volume"), C.parse_percent_col("change").alias("pct_price_change"),
+        F.col("news_url").alias("desc_news_url"))
 
-# --- market news: distinct articles per posting day ----------------------------------------
-
-def _count_fold(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    counts = batch.groupBy("posting_date", "category").agg(F.count(F.lit(1)).alias("qty_articles"))
-    if previous is None:
-        return counts
-    return previous.unionByName(counts).groupBy("posting_date", "category").agg(
-        F.sum("qty_articles").alias("qty_articles"))
 
+# --- market news: distinct articles per posting day ----------------------------------------
 
 def news_counts_by_posting_day(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
     """Distinct URLs per UTC posting date and category, late and repeated items included.
@@ -131,7 +122,8 @@ def news_counts_by_posting_day(spark: SparkSession, source: str, table: str, che
         F.to_date(C.parse_timestamp_col("date")).alias("posting_date"), "category", "url"
     ).filter(F.col("posting_date").isNotNull() & F.col("url").isNotNull()) \
         .dropDuplicates(["posting_date", "category", "url"])
-    state = run_into_versioned_table(firsts, table, checkpoint, _count_fold).read()
-    if state is None:
+    parts = run_into_parts(firsts, table, checkpoint, lambda batch: batch.groupBy("posting_date", "category").agg(
+        F.count(F.lit(1)).alias("qty_articles")))
+    if parts is None:
         return spark.createDataFrame([], "posting_date date, category string, qty_articles bigint")
-    return state.select("posting_date", "category", F.col("qty_articles").cast("bigint"))
+    return parts.groupBy("posting_date", "category").agg(F.sum("qty_articles").alias("qty_articles"))
