@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -112,20 +111,54 @@ def band_buckets(nodes: DataFrame) -> DataFrame:
     return rows.join(rows.groupBy("node").agg(F.sum("size").alias("fame")), "node").select("bucket", "node", "fame")
 
 
-def propose_pairs(buckets: DataFrame, choice: int) -> DataFrame:
-    """``a, b``: every node of a bucket with the bucket's hub, never all pairs.
+def hub_pairs(buckets: DataFrame) -> DataFrame:
+    """``a, b``: every node of a bucket with the bucket's most famous node, never all pairs."""
+    hubs = buckets.groupBy("bucket").agg(F.max(F.struct("fame", "node")).alias("hub"))
+    pairs = buckets.join(hubs, "bucket").where(F.col("node") != F.col("hub.node"))
+    return pairs.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
+
+
+def undecided_nodes(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """``node, root`` of the nodes that share a bucket with another component."""
+    placed = buckets.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
+    return placed.join(mixed, "bucket", "left_semi").select("node", "root").distinct()
+
+
+def rare_run_pairs(texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """``a, b``: all pairs of nodes from different components that can reach the threshold, by an exact prefix filter.
 
-    The first choice of hub is the most famous node; later choices are random by
-    bucket. Nodes whose component already holds the hub are left out.
+    ``texts`` holds ``node, root, text``. The shingles of every set are put in
+    one order: those of a single component first, then by how many nodes hold
+    them. The first shingle that two sets share must leave enough of both sets
+    behind it for the overlap that the threshold asks for. So only the rare ends
+    of the sets are joined, and frequent shingles meet only where nothing rarer
+    sets the texts apart.
     """
-    order = F.col("fame") if choice == 0 else F.xxhash64(F.lit(choice), "bucket", "node")
-    hubs = buckets.groupBy("bucket").agg(F.max(F.struct(order.alias("rank"), "node", "root")).alias("hub"))
-    pairs = buckets.join(hubs, "bucket").where(F.col("root") != F.col("hub.root"))
-    return pairs.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
+    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = list(shingle_sets(batch.pop("text"), length))
+            counts = [len(x) for x in sets]
+            out = batch.loc[batch.index.repeat(counts)]
+            yield out.assign(total=np.repeat(counts, counts), shingle=np.concatenate(sets).view(np.int64))
+
+    held = texts.select("node", "root", "text").mapInPandas(shingles, "node binary, root binary, total int, shingle long")
+    held = materialize(held, "undecided-shingles")
+    spread = held.groupBy("shingle").agg(F.count("*").alias("seen"), F.min("root").alias("least"), F.max("root").alias("most"))
+    spread = spread.where("least != most").select("shingle", "seen")
+    common = held.join(spread, "shingle").groupBy("node", "root", "total").agg(F.array_sort(F.collect_list(F.struct("seen", "shingle"))).alias("common"))
+    # An overlap is never smaller than the threshold's share of either set.
+    room = F.size("common") - F.ceil(F.col("total") * percent / 100) + 1
+    ends = common.where(room > 0).select("node", "root", "total", F.size("common").alias("size"), F.posexplode(F.slice("common", 1, room.cast("int"))))
+    ends = materialize(ends.select("node", "root", "total", (F.col("size") - F.col("pos")).alias("rest"), F.col("col.shingle").alias("shingle")), "rare-shingles")
+    a, b = (ends.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "total", "rest")]) for side in "ab")
+    enough = (100 + percent) * F.least("rest_a", "rest_b") >= percent * (F.col("total_a") + F.col("total_b"))
+    pairs = a.join(b, "shingle").where((F.col("root_a") < F.col("root_b")) & enough)
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def similar_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs whose signatures allow the threshold, see :func:`verified_links`."""
+    """The pairs whose signatures allow the threshold, which full sets then decide."""
     def side(name: str) -> DataFrame:
         return nodes.select(F.col("node").alias(name), F.col("registers").alias(f"registers_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b")
@@ -142,18 +175,17 @@ def find_near_copies(docs: DataFrame, text: str = "text", row_id: str = "doc_id"
     Null and blank texts are linked with nothing. An empty table gives an empty
     result.
 
-    Each node is compared with one hub per bucket, again with new hubs as long
-    as they add links. What links two components
-    can only be missed if no common bucket of any pair between them ever has one
-    of the pair as its hub.
+    Each node is first compared with one hub per bucket, which links most
+    copies. Nodes whose buckets then still hold several components are joined
+    exactly, see :func:`rare_run_pairs`, so groups that a single pair links are
+    found too.
     """
     signed = materialize(sign_documents(docs, text, row_id, length), "signatures")
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.min(F.struct("key_a", "key_b")).alias("key"), F.first("registers").alias("registers"))
     nodes = materialize(nodes.select("node", "key.*", "registers"), "distinct-sets")
     buckets = materialize(band_buckets(nodes), "buckets")
-    texts = None
-    links, roots = None, None
+    rows = docs.select(*row_keys(F.col(row_id), F.col(text)), F.col(text).alias("text"))
 
     def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -171,25 +203,26 @@ def find_near_copies(docs: DataFrame, text: str = "text", row_id: str = "doc_id"
             close = [estimated_similarity(a, b) >= percent / 100 - SLACK for a, b in zip(batch["registers_a"], batch["registers_b"], strict=True)]
             yield batch.loc[close, ["a", "b"]]
 
-    for choice in count():
-        if roots is None:
-            placed = buckets.withColumn("root", F.col("node"))
-        else:
-            placed = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        pairs = similar_pairs(propose_pairs(placed, choice), nodes).mapInPandas(likely, "a binary, b binary")
-        pairs = materialize(pairs, "likely-pairs")
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes.drop("registers"), "node")
-        wanted = materialize(wanted, "texts-to-compare")
-        rows = docs.select(*row_keys(F.col(row_id), F.col(text)), F.col(text).alias("text"))
+    def texts_of(chosen: DataFrame) -> DataFrame:
+        wanted = materialize(chosen.join(nodes.drop("registers"), "node"), "texts-to-compare")
         texts = keep_slots(rows, wanted.select(F.col("key_a").alias("key")), F.col("key_a")).join(wanted, ["key_a", "key_b"])
-        texts = materialize(texts.select("node", "text").dropDuplicates(["node"]), "compared-texts")
+        return materialize(texts.drop("key_a", "key_b").dropDuplicates(["node"]), "compared-texts")
+
+    def likely_pairs(pairs: DataFrame) -> DataFrame:
+        return materialize(similar_pairs(pairs, nodes).mapInPandas(likely, "a binary, b binary"), "likely-pairs")
+
+    def verified_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         both = both.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        new = materialize(both.mapInPandas(decide, "a binary, b binary"), "near-links")
-        if choice and new.isEmpty():
-            break
-        links = new if links is None else links.unionByName(new)
-        roots = connected_components(links)
+        return materialize(both.mapInPandas(decide, "a binary, b binary"), "near-links")
+
+    pairs = likely_pairs(hub_pairs(buckets))
+    links = verified_links(pairs, texts_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()))
+    roots = connected_components(links)
+    texts = texts_of(undecided_nodes(buckets, roots))
+    new = verified_links(likely_pairs(rare_run_pairs(texts, length, percent)), texts)
+    if not new.isEmpty():
+        roots = connected_components(links.unionByName(new))
 
     placed = signed.drop("registers").join(roots, "node", "left")
     placed = placed.withColumn("root", F.coalesce("root", "node"))

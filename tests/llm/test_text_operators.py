@@ -71,6 +71,13 @@ def test_near_copies(spark, odd_texts):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 7, 8, 9, 11]
 
 
+def test_links_do_not_depend_on_the_choice_of_hubs(spark, odd_texts, monkeypatch):
+    hub_pairs = near_dedup.hub_pairs
+    monkeypatch.setattr(near_dedup, "hub_pairs", lambda buckets: hub_pairs(buckets).limit(0))
+    found = {(r.doc_id, r.component_id) for r in near_dedup.find_near_copies(table(spark, odd_texts)).where("doc_id < 4").collect()}
+    assert found == {(1, 1), (2, 1), (3, 1)}
+
+
 def test_similarity_estimates_follow_true_similarity():
     rng = np.random.default_rng(5)
     for size in (10, 100, 5000):
