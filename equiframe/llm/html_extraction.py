@@ -27,26 +27,32 @@ FURNITURE = frozenset(("nav", "footer", "aside", "form", "button", "select", "di
 FURNITURE_NAMES = frozenset((
     "ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
     "disclaimer", "footer", "form", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup",
-    "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"))
+    "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
+    "main-menu", "main-nav", "related-posts", "share-buttons", "site-footer", "site-header", "site-nav", "social-links"))
+# Elements that hold the main text whatever their names say.
+CONTENT = frozenset(("html", "body", "main", "article"))
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in FURNITURE or tag in RAW or (tag == "header" and not in_article):
-        return True
-    names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower() if attributes else ""
-    return not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) if names else False
+def _named_furniture(tag: str, attributes: str) -> bool:
+    """Whether a whole name marks furniture, as ``sidebar`` and ``cookie-notice`` do but ``has-sidebar`` does not."""
+    if tag in CONTENT or not attributes:
+        return False
+    names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower().split()
+    return any(name in FURNITURE_NAMES or FURNITURE_NAMES.issuperset(re.split(r"[-_]+", name)) for name in names)
 
 
 def page_blocks(html: str | None) -> list[dict]:
     """Blocks of running text in page order, each with the hashes of the elements around it.
 
-    An element's hash covers its tag and all text below it. If the page has an
+    An element's hash covers its tag and all text below it that is not
+    furniture. Names never make furniture of an element around an article. If the page has an
     article element, only text inside articles counts. Unclosed and stray tags
     are tolerated, and character references are decoded.
     """
     html = html or ""
     blocks: list[list] = []  # text, element numbers around it, inside an article
-    digests: list = []
+    tags: list[str] = []
+    named: set[int] = set()  # elements that are furniture by their names
     stack: list[tuple[str, bool, bool, int]] = []  # tag, furniture, in an article, element number
     piece: list[str] = []
 
@@ -54,10 +60,7 @@ def page_blocks(html: str | None) -> list[dict]:
         words = " ".join(unescape("".join(piece)).split())
         piece.clear()
         if words:
-            around = [entry[3] for entry in stack]
-            for number in around:
-                digests[number].update(words.encode("utf-8", "replace") + b"\n")
-            blocks.append([words, around, bool(stack) and stack[-1][2]])
+            blocks.append([words, [entry[3] for entry in stack], bool(stack) and stack[-1][2]])
 
     at, end = 0, len(html)
     while at < end:
@@ -71,7 +74,7 @@ def page_blocks(html: str | None) -> list[dict]:
         closing, tag, attributes = token.group(1), (token.group(2) or "").lower(), token.group(3)
         if not tag:
             continue
-        if tag in INLINE and not (attributes and _is_furniture(tag, attributes, True)):
+        if tag in INLINE and not _named_furniture(tag, attributes):
             if tag == "br" and not hidden:
                 piece.append(" ")
             continue
@@ -91,10 +94,19 @@ def page_blocks(html: str | None) -> list[dict]:
             at = close.end() if close else end
         elif tag not in VOID and not attributes.endswith("/"):
             in_article = tag == "article" or (bool(stack) and stack[-1][2])
-            hidden = (bool(stack) and stack[-1][1]) or _is_furniture(tag, attributes, in_article)
-            digests.append(blake2b(tag.encode(), digest_size=8))
-            stack.append((tag, hidden, in_article, len(digests) - 1))
+            hidden = (bool(stack) and stack[-1][1]) or tag in FURNITURE or (tag == "header" and not in_article)
+            if tag == "article":
+                named.difference_update(entry[3] for entry in stack)
+            elif _named_furniture(tag, attributes):
+                named.add(len(tags))
+            stack.append((tag, hidden, in_article, len(tags)))
+            tags.append(tag)
     flush()
+    blocks = [block for block in blocks if named.isdisjoint(block[1])]
+    digests = [blake2b(tag.encode(), digest_size=8) for tag in tags]
+    for text, around, _ in blocks:
+        for number in around:
+            digests[number].update(text.encode("utf-8", "replace") + b"\n")
     if any(block[2] for block in blocks):
         blocks = [block for block in blocks if block[2]]
     hashes = [int.from_bytes(d.digest(), "little", signed=True) for d in digests]
