@@ -119,13 +119,14 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", row_id: str = "page_id",
-                      least_pages: int = 10, least_share: float = 0.5) -> DataFrame:
+                      least_pages: int = 10, least_share: float = 0.5, many_pages: int = 50) -> DataFrame:
     """One row per page: its id, ``url`` and ``text``.
 
     Menus, adverts, forms and the like are left out by their markup. What is
-    left of the site's template is found by its recurrence: an element whose
-    subtree appears unchanged on at least ``least_pages`` pages and on
-    ``least_share`` of all pages of its host is deleted. White space inside a
+    left of the site's template is found by its recurrence: an element is deleted
+    whose subtree appears unchanged on at least ``least_pages`` pages of its host
+    that are also ``least_share`` of the host's pages or ``many_pages``. Pages
+    with equal text count once, so copies of a page keep it. White space inside a
     block becomes one space, and blocks are joined by an empty line. Null and
     empty pages give an empty text; pages without a URL count as one host, and
     repeated rows are kept.
@@ -136,10 +137,12 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", ro
     parsed = rows.mapInPandas(_parse, f"id {kind}, url string, host string, row long, blocks array<struct<text:string,elements:array<long>>>")
     parsed = materialize(parsed, "page-blocks")
 
-    elements = parsed.select("row", "host", F.explode(F.array_distinct(F.flatten("blocks.elements"))).alias("element"))
-    sizes = parsed.groupBy("host").agg(F.count("*").alias("pages"))
-    recurring = elements.groupBy("host", "element").agg(F.count("*").alias("seen")).where(F.col("seen") >= least_pages)
-    recurring = materialize(recurring.join(sizes, "host").where(F.col("seen") >= least_share * F.col("pages")).select("host", "element"), "site-templates")
+    page = F.xxhash64(F.transform("blocks", lambda b: b["text"])).alias("page")
+    elements = parsed.select("row", "host", page, F.explode(F.array_distinct(F.flatten("blocks.elements"))).alias("element"))
+    sizes = parsed.select("host", page).groupBy("host").agg(F.countDistinct("page").alias("pages"))
+    recurring = elements.groupBy("host", "element").agg(F.countDistinct("page").alias("seen")).where(F.col("seen") >= least_pages)
+    enough = (F.col("seen") >= many_pages) | (F.col("seen") >= least_share * F.col("pages"))
+    recurring = materialize(recurring.join(sizes, "host").where(enough).select("host", "element"), "site-templates")
     deleted = elements.join(recurring, ["host", "element"]).groupBy("row").agg(F.collect_set("element").alias("deleted"))
     # Written first, so that Spark knows its size and leaves the texts in place where it is small.
     deleted = materialize(deleted, "deleted-elements")

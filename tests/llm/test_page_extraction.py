@@ -14,3 +14,10 @@ from equiframe.llm.html_extraction import extract_main_text, page_blocks
     '<div class="widget"><article id="share"><p>Story</p></article></div>'])
 def test_names_hide_furniture_but_no_main_text(page):
     assert [block["text"] for block in page_blocks(page)] == ["Story"]
+
+
+def test_copies_keep_their_article_and_large_hosts_lose_their_menus(spark):
+    rows = [(i, "http://mirror.example/x", "<div><p>One story</p></div>") for i in range(12)]
+    rows += [(100 + i, "http://large.example/x", f"<div>{'<p>Standing line</p>' if i < 60 else ''}<p>Day {i}</p></div>") for i in range(150)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: "One story" for i in range(12)} | {100 + i: f"Day {i}" for i in range(150)}
