@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from equiframe.llm import (
     decontamination, exact_dedup, html_extraction, license_scan, mixing, near_dedup, pii_surrogates, quality,
-    suffix_dedup)
+    suffix_dedup, target_sampling)
 from equiframe.session import materialize
 from equiframe.sources.tables import read_table
 
@@ -79,3 +79,8 @@ def private_data_replaced(spark: SparkSession, root: str) -> DataFrame:
     """All documents with personal data replaced; the key is a setting, with a fixed one for trials."""
     key = spark.conf.get("equiframe.surrogate.key", "trial")
     return pii_surrogates.replace_entities(read_table(spark, root, "documents"), key)
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its weight by likeness to the benchmark's words, and its rank if it is drawn."""
+    return target_sampling.rank_for_target(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
