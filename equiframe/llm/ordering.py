@@ -28,3 +28,18 @@ def rank_in_order(ordered: DataFrame) -> DataFrame:
     before = F.sum("rows").over(Window.orderBy("slice")) - F.col("rows")
     joined = ordered.join(F.broadcast(sizes.select("slice", before.alias("before"))), "slice")
     return joined.withColumn("rank", F.col("before") + F.col("spot") + 1).drop("slice", "spot", "before")
+
+
+def place_in_group(df: DataFrame, group: str, *order: Column, name: str = "in-groups") -> DataFrame:
+    """Rows sorted as by :func:`in_order`, with their ``place`` in their group from 1 and the ``group_size``.
+
+    A group may span many slices; only the first place of each piece is added
+    up over the group, so a very large group is never sorted in one task. Rows
+    without a group are left out.
+    """
+    ordered = in_order(df.where(F.col(group).isNotNull()), F.col(group), *order, name=name)
+    pieces = ordered.groupBy(group, "slice").agg(F.min("spot").alias("first"), F.count("*").alias("rows"))
+    whole = Window.partitionBy(group)
+    before = F.sum("rows").over(whole.orderBy("slice")) - F.col("rows") - F.col("first")
+    pieces = pieces.select(group, "slice", before.alias("before"), F.sum("rows").over(whole).alias("group_size"))
+    return ordered.join(pieces, [group, "slice"]).withColumn("place", F.col("before") + F.col("spot") + 1).drop("before")
