@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiframe.llm import (
-    decontamination, exact_dedup, html_extraction, license_scan, mixing, near_dedup, pii_surrogates, quality,
+    decontamination, exact_dedup, html_extraction, jaccard_join, license_scan, mixing, near_dedup, pii_surrogates, quality,
     suffix_dedup, target_sampling)
 from equiframe.session import materialize
 from equiframe.sources.tables import read_table
@@ -84,3 +84,8 @@ def private_data_replaced(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its weight by likeness to the benchmark's words, and its rank if it is drawn."""
     return target_sampling.rank_for_target(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents that share at least 90% of their three-word runs."""
+    return jaccard_join.find_similar_sets(read_table(spark, root, "documents")).withColumnRenamed("n_runs", "n_shingles")
