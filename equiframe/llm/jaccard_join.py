@@ -27,11 +27,29 @@ COMMON = 2000
 FANOUT = 16
 SETS_PER_TREE = 4096
 PAIRS_AT_ONCE = 1 << 17
-# Bits for each run of a set, and the most bits of a bitmap. Fewer bits let more pairs through to the full comparison.
-BITS_PER_RUN, MOST_BITS = 8, 1 << 15
+# Bits for each run of a set, in the first search and in the second, which sees fewer sets; and the most bits of a bitmap.
+# Fewer bits let more pairs through to the full comparison.
+COARSE, FINE, MOST_BITS = 2, 8, 1 << 15
 TREE = ["size_range", "run", "cell"]
 
 
+def bitmap_bytes(size_range: int, bits_per_run: int) -> int:
+    return max(64, min(MOST_BITS, bits_per_run << size_range)) // 8
+
+
+def bitmap(runs: np.ndarray, percent: int, bits_per_run: int) -> bytes:
+    """One bit for each run at the place that its hash names, as long as the highest size range of the set asks for."""
+    bits = np.zeros(bitmap_bytes((len(runs) * 100 // percent).bit_length(), bits_per_run) * 8, dtype=bool)
+    bits[runs & np.uint64(len(bits) - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
+def bitmap_rows(bitmaps: pd.Series, size: int) -> np.ndarray:
+    """Bitmaps of one size range as rows of 64-bit words; longer ones are folded, which keeps each run's bit."""
+    whole = [np.frombuffer(bits, dtype=np.uint64) for bits in bitmaps]
+    return np.stack([np.bitwise_or.reduce(bits.reshape(-1, size // 8), axis=0) for bits in whole])
+
+
 def common_runs(docs: DataFrame, text: str, length: int) -> np.ndarray:
     """Sorted hashes of the runs that many documents hold; they only decide in which order runs are looked at."""
     def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -46,9 +64,9 @@ def common_runs(docs: DataFrame, text: str, length: int) -> np.ndarray:
 
 
 def sign_sets(docs: DataFrame, text: str, row_id: str, length: int, percent: int) -> DataFrame:
-    """``id, key_a, key_b, n_runs, node, first_runs``: equal sets share the node, empty ones have none.
+    """``id, key_a, key_b, n_runs, node, first_runs, bits``: equal sets share the node, empty ones have none.
 
-    ``first_runs`` are the rarest runs of a set. Sets that are similar enough share one of
+    ``bits`` is a coarse bitmap and ``first_runs`` are the rarest runs of a set. Sets that are similar enough share one of
     them, since too few runs are left behind them for the overlap needed.
     """
     common = docs.sparkSession.sparkContext.broadcast(common_runs(docs, text, length))
@@ -56,17 +74,18 @@ def sign_sets(docs: DataFrame, text: str, row_id: str, length: int, percent: int
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts, nodes, first = [], [], []
+            counts, nodes, first, bits = [], [], [], []
             for runs in shingle_sets(batch.pop("text"), length):
                 n = len(runs)
                 often = np.isin(runs, common.value, assume_unique=True)
                 counts.append(n)
                 nodes.append(blake2b(runs.tobytes(), digest_size=16).digest() if n else None)
                 first.append(np.concatenate([runs[~often], runs[often]])[:n - -(-n * percent // 100) + 1].view(np.int64) if n else None)
-            yield batch.assign(n_runs=counts, node=nodes, first_runs=first)
+                bits.append(bitmap(runs, percent, COARSE))
+            yield batch.assign(n_runs=counts, node=nodes, first_runs=first, bits=bits)
 
     rows = docs.select(F.col(row_id).alias("id"), *row_keys(F.col(row_id), F.col(text)), F.col(text).alias("text"))
-    return rows.mapInPandas(sign, f"id {kind}, key_a long, key_b long, n_runs long, node binary, first_runs array<long>")
+    return rows.mapInPandas(sign, f"id {kind}, key_a long, key_b long, n_runs long, node binary, first_runs array<long>, bits binary")
 
 
 def tree_members(nodes: DataFrame, percent: int) -> DataFrame:
@@ -80,7 +99,11 @@ def tree_members(nodes: DataFrame, percent: int) -> DataFrame:
     highest = F.length(F.bin(F.floor(F.col("n_runs") * 100 / percent)))
     own = F.length(F.bin("n_runs"))
     placed = nodes.select("node", "n_runs", own.alias("own"), F.explode(F.sequence(own, highest)).alias("size_range"), "first_runs")
+    # Most runs are in one set only. They go first, without moving the others.
+    single = nodes.select(F.explode("first_runs").alias("key")).groupBy("key").agg(F.count("*").alias("sets"))
+    shared = materialize(single.where("sets > 1").select("key"), "shared-runs")
     entries = placed.select("node", "n_runs", "size_range", (F.col("size_range") > F.col("own")).alias("guest"), F.explode("first_runs").alias("run"))
+    entries = materialize(keep_slots(entries, shared, F.col("run")), "shared-run-members")
     trees = entries.groupBy("size_range", "run").agg(
         F.count("*").alias("sets"), F.bit_xor(F.xxhash64("node")).alias("a"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("b"), F.min("guest").alias("guests"))
     trees = trees.where("sets > 1 and not guests").groupBy("size_range", "sets", "a", "b").agg(F.min("run").alias("run"))
@@ -91,12 +114,6 @@ def tree_members(nodes: DataFrame, percent: int) -> DataFrame:
     return dealt.select("size_range", "run", cell.alias("cell"), "side", (F.col("side") == F.col("other")).alias("whole"), "guest", "node", "n_runs")
 
 
-def bitmap(runs: np.ndarray, size_range: int) -> bytes:
-    bits = np.zeros(max(64, min(MOST_BITS, BITS_PER_RUN << size_range)), dtype=bool)
-    bits[runs & np.uint64(len(bits) - 1)] = True
-    return np.packbits(bits).tobytes()
-
-
 class SignatureForest:
     """The trees of one chunk of rows, level by level; level 0 holds the sets themselves."""
 
@@ -161,7 +178,7 @@ def likely_pairs(rows: pd.DataFrame, percent: int, every: bool) -> pd.DataFrame:
     other pairs link already, in case they are confirmed. A row without a pair
     names each tree where that happened.
     """
-    bits = np.frombuffer(b"".join(rows["bits"]), dtype=np.uint64).reshape(len(rows), -1)
+    bits = bitmap_rows(rows["bits"], bitmap_bytes(int(rows["size_range"].iloc[0]), FINE if every else COARSE))
     tree = rows.groupby(TREE, sort=False).ngroup().to_numpy()
     # Similar sets mostly have the same lowest bits, so they become neighbours.
     low = bits & (~bits + np.uint64(1))
@@ -186,8 +203,8 @@ def likely_pairs(rows: pd.DataFrame, percent: int, every: bool) -> pd.DataFrame:
             for x, y in zip(a, b, strict=True):
                 if linked[x] != linked[y]:
                     linked[linked == linked[y]] = linked[x]
-        found.append(pd.DataFrame({"a": node[a], "b": node[b]}))
-    return pd.concat([*found, rows.loc[passed, ["size_range", "run"]].drop_duplicates()])[["a", "b", "size_range", "run"]]
+        found.append(pd.DataFrame({"a": node[a], "b": node[b], "size_range": 0, "run": 0}))
+    return pd.concat([*found, rows.loc[passed, ["size_range", "run"]].drop_duplicates().assign(a=None, b=None)])
 
 
 def search_trees(rows: DataFrame, percent: int, every: bool) -> DataFrame:
@@ -249,34 +266,36 @@ def find_similar_sets(docs: DataFrame, text: str = "text", row_id: str = "doc_id
     """
     signed = materialize(sign_sets(docs, text, row_id, length, percent), "run-sets")
     nodes = signed.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("key_a", "key_b")).alias("key"), F.min("n_runs").alias("n_runs"), F.first("first_runs").alias("first_runs"))
-    nodes = materialize(nodes.select("node", "key.*", "n_runs", "first_runs"), "distinct-run-sets")
+        F.min(F.struct("key_a", "key_b")).alias("key"), F.min("n_runs").alias("n_runs"), F.first("first_runs").alias("first_runs"), F.first("bits").alias("bits"))
+    nodes = materialize(nodes.select("node", "key.*", "n_runs", "first_runs", "bits"), "distinct-run-sets")
     members = materialize(tree_members(nodes, percent), "tree-members")
-    wanted = materialize(members.select("node").distinct().join(nodes.drop("first_runs"), "node"), "sets-in-trees")
     rows = docs.select(*row_keys(F.col(row_id), F.col(text)), F.col(text).alias("text"))
-    texts = keep_slots(rows, wanted.select(F.col("key_a").alias("key")), F.col("key_a")).join(wanted, ["key_a", "key_b"])
-    texts = materialize(texts.select("node", "text").dropDuplicates(["node"]), "texts-in-trees")
+
+    def texts_of(chosen: DataFrame) -> DataFrame:
+        wanted = materialize(chosen.distinct().join(nodes.select("node", "key_a", "key_b"), "node"), "sets-to-compare")
+        texts = keep_slots(rows, wanted.select(F.col("key_a").alias("key")), F.col("key_a")).join(wanted, ["key_a", "key_b"])
+        return materialize(texts.select("node", "text").dropDuplicates(["node"]), "texts-to-compare")
+
+    def links_of(pairs: DataFrame) -> DataFrame:
+        return confirmed_links(pairs, texts_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b"))), length, percent)
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for node, runs in zip(batch["node"], shingle_sets(batch["text"], length), strict=True):
-                ranges = range(len(runs).bit_length(), (len(runs) * 100 // percent).bit_length() + 1)
-                out += [(node, size_range, bitmap(runs, size_range)) for size_range in ranges]
-            yield pd.DataFrame(out, columns=["node", "size_range", "bits"])
-
-    bitmaps = materialize(texts.mapInPandas(draw, "node binary, size_range int, bits binary"), "bitmaps")
-    trees = members.join(bitmaps, ["node", "size_range"])
+            yield batch.assign(bits=[bitmap(runs, percent, FINE) for runs in shingle_sets(batch.pop("text"), length)])
+
+    trees = members.join(nodes.select("node", "bits"), "node")
     found = materialize(search_trees(trees.withColumn("root", F.col("node")), percent, every=False), "likely-pairs")
-    links = confirmed_links(found.where("a is not null").select("a", "b").distinct(), texts, length, percent)
+    links = links_of(materialize(found.where("a is not null").select("a", "b").distinct(), "distinct-pairs"))
     roots = connected_components(links)
 
     # Where pairs were passed over and a tree still holds several components, every pair of those counts.
     passed = found.where("a is null").select("size_range", "run").distinct()
-    left = trees.join(passed, ["size_range", "run"], "left_semi").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    left = members.join(passed, ["size_range", "run"], "left_semi").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = left.groupBy("size_range", "run").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
-    more = search_trees(left.join(mixed, ["size_range", "run"], "left_semi"), percent, every=True)
-    more = confirmed_links(materialize(more.select("a", "b").distinct(), "further-pairs"), texts, length, percent)
+    left = materialize(left.join(mixed, ["size_range", "run"], "left_semi"), "undecided-members")
+    bitmaps = texts_of(left.select("node")).mapInPandas(draw, "node binary, bits binary")
+    more = search_trees(left.join(bitmaps, "node"), percent, every=True)
+    more = links_of(materialize(more.select("a", "b").distinct(), "further-pairs"))
     if not more.isEmpty():
         roots = connected_components(links.unionByName(more))
 

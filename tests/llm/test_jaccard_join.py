@@ -62,7 +62,7 @@ def test_trees_lose_no_pair():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 400, 60)).astype(np.uint64) for _ in range(150)]
     sets += [np.unique(np.concatenate([s[2:], rng.integers(0, 400, 2).astype(np.uint64)])) for s in sets]
-    bits = np.stack([np.frombuffer(jaccard_join.bitmap(s, 6), dtype=np.uint64) for s in sets])
+    bits = jaccard_join.bitmap_rows([jaccard_join.bitmap(s, 90, 8) for s in sets], jaccard_join.bitmap_bytes(6, 8))
     sizes = np.array([len(s) for s in sets])
     tree = np.arange(len(sets)) // 100
     found = {(a, b) for x, y in jaccard_join.SignatureForest(tree, sizes, bits, 90).pairs() for a, b in zip(x.tolist(), y.tolist(), strict=True)}
