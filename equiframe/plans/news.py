@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiframe.operators import news
+from equiframe.operators.headline_tickers import headline_tickers
+from equiframe.operators.identity import identity_history
 from equiframe.operators.staging import stage_market_news as stage_news_rows
-from equiframe.plans.screener import staged_rows
+from equiframe.plans.screener import panel, staged_rows
 from equiframe.session import materialize, work_path
 from equiframe.sources.ingest import ingest_news
 from equiframe.sources.sinks import merge_upsert, read_or_none
@@ -35,9 +39,15 @@ def unknown_publisher_check(spark: SparkSession, root: str) -> DataFrame:
     return news.unknown_publishers(staged_rows(spark, root), read_table(spark, root, PUBLISHERS))
 
 
-def stage_market_news(spark: SparkSession, root: str) -> DataFrame:
-    """Typed market-news rows: names, parsed posting time, load key and run time."""
-    return stage_news_rows(_headlines(spark, root))
+def stage_market_news(spark: SparkSession, root: str, run_ts: datetime | None = None) -> DataFrame:
+    """Typed market-news rows: names, parsed posting time, load key and run time (now, unless given)."""
+    return stage_news_rows(_headlines(spark, root), None if run_ts is None else F.lit(run_ts))
+
+
+def market_headline_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers that market and blog headlines name, under the company names valid on the load date."""
+    history = materialize(identity_history(panel(spark, root)), "identity-history")
+    return headline_tickers(stage_news_rows(_headlines(spark, root)), history)
 
 
 def market_news_articles(spark: SparkSession, root: str) -> DataFrame:

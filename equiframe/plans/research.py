@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,8 +80,8 @@ def returns_by_quintile(scored: DataFrame) -> DataFrame:
         F.avg("forward_return").alias("rt_mean_forward_return"))
 
 
-def score_forward_returns(spark: SparkSession, root: str, sessions: int = 20) -> DataFrame:
-    """Mean return over the next ``sessions`` panel rows of a ticker, by quintile of five factor scores."""
+def scores_with_returns(spark: SparkSession, root: str, sessions: int = 20) -> DataFrame:
+    """``audit_loaded_at, forward_return`` and the factor scores of every panel row that has a return over its next ``sessions`` rows."""
     close, later = F.col("mnt_close_price"), F.lead("mnt_close_price", sessions).over(
         Window.partitionBy("desc_ticker").orderBy("audit_loaded_at"))
     rows = indicators.technical_indicators(panel(spark, root)).withColumn(
@@ -86,12 +89,53 @@ def score_forward_returns(spark: SparkSession, root: str, sessions: int = 20) ->
     keep = ["desc_industry", "flag_shortable_asset", "forward_return", *factors.VALUATION_INPUTS]
     ranked = materialize(factors.rank_all_factors(rows, keep=keep), "factor-panel")
     value = factors.valuation_factors(ranked).select(*KEY, scores.value_score_col().alias("rt_value_score"))
-    scored = ranked.where("forward_return is not null").join(value, KEY, "left").withColumns({
+    return ranked.where("forward_return is not null").join(value, KEY, "left").withColumns({
         "rt_technical_score": scores.technical_score_col(),
         "rt_fundamental_score": scores.fundamental_score_col(),
         "rt_short_squeeze_score": scores.short_squeeze_score_col(),
     })
+
+
+def score_forward_returns(spark: SparkSession, root: str, sessions: int = 20) -> DataFrame:
+    """Mean return over the next ``sessions`` panel rows of a ticker, by quintile of five factor scores."""
+    scored = scores_with_returns(spark, root, sessions)
     each = F.explode(F.array(*[F.struct(F.lit(name).alias("score_name"), F.col(column).alias("score"))
                                for name, column in QUINTILE_SCORES.items()])).alias("s")
     return returns_by_quintile(scored.select("audit_loaded_at", "forward_return", each).select(
         "audit_loaded_at", "forward_return", "s.*").where("score is not null"))
+
+
+def fit_weights(rows: DataFrame, scores: Mapping[str, str], target: str = "forward_return", day: str = "audit_loaded_at") -> DataFrame:
+    """One weight per score that together explain ``target`` best, by least squares within each day.
+
+    Only differences to the mean of the same day count, so a day on which all
+    prices moved says nothing about the scores. Spark sums products per day and
+    over all days; only the sums, a few numbers at any size, are solved on the
+    driver. If no single set of weights is best, all are NULL.
+    """
+    names = list(scores)
+    used = rows.select(day, target, *scores.values()).dropna(subset=[target, *scores.values()])
+    columns = [*scores.values(), target]
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    daily = used.groupBy(day).agg(F.count("*").alias("n"), *[(F.covar_pop(a, b) * F.count("*")).alias(f"s{i}") for i, (a, b) in enumerate(pairs)])
+    total = daily.agg(F.coalesce(F.sum("n"), F.lit(0)), *[F.coalesce(F.sum(f"s{i}"), F.lit(0.0)) for i in range(len(pairs))]).first()
+    sums = np.zeros((len(columns), len(columns)))
+    for (a, b), value in zip(pairs, total[1:], strict=True):
+        i, j = columns.index(a), columns.index(b)
+        sums[i, j] = sums[j, i] = value
+    k = len(names)
+    spread = np.sqrt(np.diag(sums)[:k])
+    weights = [None] * k
+    # Scores are brought to one scale, so the rank doesn't depend on their units.
+    if (spread > 1e-9 * max(total[0], 1) ** 0.5).all():
+        scaled = sums[:k, :k] / np.outer(spread, spread)
+        if np.linalg.matrix_rank(scaled, tol=1e-9) == k:
+            weights = (np.linalg.solve(scaled, sums[:k, k] / spread) / spread).tolist()
+    return rows.sparkSession.createDataFrame(
+        [(name, weight, total[0]) for name, weight in zip(names, weights, strict=True)], "score_name string, rt_weight double, qty_rows long")
+
+
+def fitted_score_weights(spark: SparkSession, root: str, sessions: int = 20) -> DataFrame:
+    """How much each of four factor scores deserves to count in predicting the return over the next ``sessions`` rows."""
+    fitted = {name: QUINTILE_SCORES[name] for name in ("value", "technical", "fundamental", "momentum")}
+    return fit_weights(scores_with_returns(spark, root, sessions), fitted)
