@@ -26,7 +26,7 @@ from equiframe.session import materialize
 COMMON = 2000
 FANOUT = 16
 SETS_PER_TREE = 4096
-PAIRS_AT_ONCE = 1 << 17
+BYTES_AT_ONCE = 1 << 24
 # Bits for each run of a set, in the first search and in the second, which sees fewer sets; and the most bits of a bitmap.
 # Fewer bits let more pairs through to the full comparison.
 COARSE, FINE, MOST_BITS = 2, 8, 1 << 15
@@ -66,8 +66,8 @@ def common_runs(docs: DataFrame, text: str, length: int) -> np.ndarray:
 def sign_sets(docs: DataFrame, text: str, row_id: str, length: int, percent: int) -> DataFrame:
     """``id, key_a, key_b, n_runs, node, first_runs, bits``: equal sets share the node, empty ones have none.
 
-    ``bits`` is a coarse bitmap and ``first_runs`` are the rarest runs of a set. Sets that are similar enough share one of
-    them, since too few runs are left behind them for the overlap needed.
+    ``bits`` is a coarse bitmap and ``first_runs`` are the rarest runs of a set. If a
+    partner may lack k of its runs, these are the first k and half as many more.
     """
     common = docs.sparkSession.sparkContext.broadcast(common_runs(docs, text, length))
     kind = docs.schema[row_id].dataType.simpleString()
@@ -80,7 +80,8 @@ def sign_sets(docs: DataFrame, text: str, row_id: str, length: int, percent: int
                 often = np.isin(runs, common.value, assume_unique=True)
                 counts.append(n)
                 nodes.append(blake2b(runs.tobytes(), digest_size=16).digest() if n else None)
-                first.append(np.concatenate([runs[~often], runs[often]])[:n - -(-n * percent // 100) + 1].view(np.int64) if n else None)
+                lacking = n - -(-n * percent // 100)
+                first.append(np.concatenate([runs[~often], runs[often]])[:lacking + lacking // 2 + 1].view(np.int64) if n else None)
                 bits.append(bitmap(runs, percent, COARSE))
             yield batch.assign(n_runs=counts, node=nodes, first_runs=first, bits=bits)
 
@@ -91,19 +92,29 @@ def sign_sets(docs: DataFrame, text: str, row_id: str, length: int, percent: int
 def tree_members(nodes: DataFrame, percent: int) -> DataFrame:
     """``size_range, run, cell, side, whole, guest, node, n_runs``: which sets meet in which tree.
 
+    A partner that lacks at most k runs of a set has one of its first k + 1, and over
+    half of k among its first one and a half times k. So trees are made of the
+    former, and only of sets with enough shared runs among the latter.
     A size range goes up to a power of two. A set whose partners may lie in the next
     range is a guest there. Runs that the same sets share give one tree. A
     tree with too many sets is dealt into parts, and each pair of parts is a cell
     (``whole`` if it pairs a part with itself).
     """
+    # Most runs are in one set only. They go first, without moving the others.
+    counted = nodes.select(F.explode("first_runs").alias("key")).groupBy("key").agg(F.count("*").alias("sets"))
+    shared = materialize(counted.where("sets > 1").select("key"), "shared-runs")
+    least = f"(n_runs * {percent} + 99) div 100"
+    entries = keep_slots(nodes.select("node", "n_runs", F.posexplode("first_runs").alias("place", "run")), shared, F.col("run"))
+    # The smallest partner has the shortest list, so that one decides how many runs must be shared.
+    entries = entries.selectExpr("*", f"n_runs - {least} AS lacking", f"{least} - ({least} * {percent} + 99) div 100 AS partner_lacking")
+    entries = materialize(entries, "shared-run-members")
+    able = entries.groupBy("node", "partner_lacking").count().where("count > partner_lacking div 2").select("node")
+    entries = entries.where("place <= lacking").join(able, "node", "left_semi")
+
     highest = F.length(F.bin(F.floor(F.col("n_runs") * 100 / percent)))
     own = F.length(F.bin("n_runs"))
-    placed = nodes.select("node", "n_runs", own.alias("own"), F.explode(F.sequence(own, highest)).alias("size_range"), "first_runs")
-    # Most runs are in one set only. They go first, without moving the others.
-    single = nodes.select(F.explode("first_runs").alias("key")).groupBy("key").agg(F.count("*").alias("sets"))
-    shared = materialize(single.where("sets > 1").select("key"), "shared-runs")
-    entries = placed.select("node", "n_runs", "size_range", (F.col("size_range") > F.col("own")).alias("guest"), F.explode("first_runs").alias("run"))
-    entries = materialize(keep_slots(entries, shared, F.col("run")), "shared-run-members")
+    placed = entries.select("node", "n_runs", "run", own.alias("own"), F.explode(F.sequence(own, highest)).alias("size_range"))
+    entries = materialize(placed.withColumn("guest", F.col("size_range") > F.col("own")).drop("own"), "possible-members")
     trees = entries.groupBy("size_range", "run").agg(
         F.count("*").alias("sets"), F.bit_xor(F.xxhash64("node")).alias("a"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("b"), F.min("guest").alias("guests"))
     trees = trees.where("sets > 1 and not guests").groupBy("size_range", "sets", "a", "b").agg(F.min("run").alias("run"))
@@ -155,7 +166,7 @@ class SignatureForest:
             level, a, b = waiting.pop()
             starts, counts = self.children[level - 1]
             below = counts[a] * counts[b]
-            if below.sum() > PAIRS_AT_ONCE and len(a) > 1:
+            if below.sum() * self.levels[0][0][0].nbytes > BYTES_AT_ONCE and len(a) > 1:
                 half = len(a) // 2
                 waiting += [(level, a[:half], b[:half]), (level, a[half:], b[half:])]
                 continue
