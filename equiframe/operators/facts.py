@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from equiframe.functions import columns as C
 from equiframe.operators.factors import LOWER_IS_BETTER, MARKET_CAP
 from equiframe.operators.indicators import INDICATOR_COLUMNS, technical_indicators
-from equiframe.operators.staging import latest_load, price_sessions
+from equiframe.operators.staging import price_sessions
 
 TICKER = "desc_ticker"
 LOAD = "audit_loaded_at"
@@ -192,11 +192,10 @@ DIVIDEND_FILLED = ("mnt_annual_dividend_per_share", "mnt_dividend_per_share_trai
 
 
 def dividends(panel: DataFrame) -> DataFrame:
-    """Dividend fact for the newest load date of the whole table."""
-    latest = latest_load(panel)
+    """Dividend fact for the panel rows of one load date."""
     total = C.r2(F.col("mnt_annual_dividend_per_share").try_cast("decimal(38,12)")
                  + F.col("mnt_close_price"))
-    filled = latest.withColumns({
+    filled = panel.withColumns({
         "mnt_total_return_per_share": F.coalesce(total, F.lit(0.0)),
         "dt_dividend_excluding_date": F.coalesce(
             "dt_dividend_excluding_date", F.lit("1900-01-01 00:00:00").cast("timestamp")),
@@ -222,12 +221,11 @@ PERFORMANCE_COLUMNS = (
 
 
 def performance_inputs(panel: DataFrame) -> DataFrame:
-    """Newest-load rows with the 19 returns and distances zero-filled.
+    """Panel rows of one load date with the 19 returns and distances zero-filled.
 
     The day return is the change from the previous close.
     """
-    latest = latest_load(panel).withColumn("pct_performance_day", F.col("pct_price_change"))
-    return latest.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in PERFORMANCE_COLUMNS})
+    return panel.withColumn("pct_performance_day", F.col("pct_price_change")).withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in PERFORMANCE_COLUMNS})
 
 
 def trend_signals(returns: DataFrame) -> DataFrame:

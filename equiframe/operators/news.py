@@ -147,6 +147,14 @@ def news_sentiment(scored: DataFrame) -> DataFrame:
     return stage_news_scores(scored).drop("desc_article_text")
 
 
+def one_row_per_article(scored: DataFrame) -> DataFrame:
+    """One row per article, load date and category: the latest posting time, NULL last, then the greatest title and source."""
+    rows = scored.select(*[c for c in SCORED_COLUMNS if c != "desc_article_text"])
+    order = F.struct("dt_news_posting", "desc_news_title", "desc_news_source")
+    best = rows.groupBy(*ARTICLE_KEY).agg(F.max_by(F.struct(*[c for c in rows.columns if c not in ARTICLE_KEY]), order).alias("best"))
+    return best.select(*ARTICLE_KEY, "best.*", F.lit(None).cast("string").alias("desc_article_text"))
+
+
 def ticker_links(fetched: DataFrame) -> DataFrame:
     """One row per ticker and successfully fetched stock article."""
     stock = fetched.filter((F.col("desc_news_category") == "Stock")

@@ -42,7 +42,8 @@ def stage_by_date(df: DataFrame, name: str) -> tuple[DataFrame, list[int]]:
     """
     spark = df.sparkSession
     path = new_run_path(spark, name)
-    df.write.partitionBy("audit_loaded_at").parquet(path)
+    # Rows of one date go to few tasks, so each date gets few files.
+    df.hint("rebalance", "audit_loaded_at").write.partitionBy("audit_loaded_at").parquet(path)
     dates = sorted(int(d.split("=")[1]) for d in list_dirs(spark, path) if d.startswith("audit_loaded_at="))
     return (spark.read.schema(df.schema).parquet(path) if dates else df.limit(0)), dates
 
@@ -69,11 +70,12 @@ def asset_identity_history(spark: SparkSession, root: str) -> DataFrame:
     """Write the backfilled type-2 identity history and return it.
 
     The table is fully determined by the data, so a rerun writes the same
-    versions (same keys, validity and version ids).
+    versions (same keys, validity and version ids). Each run writes a folder of
+    its own, so a run that is stopped leaves the last history in place.
     """
-    path = _table(spark, root, "asset_identity_history")
-    identity.identity_history(panel(spark, root)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = VersionedTable(spark, _table(spark, root, "asset_identity_backfill"))
+    table.write(identity.identity_history(panel(spark, root)), (table.latest_version() or 0) + 1)
+    return table.read()
 
 
 def asset_identity_dimension(spark: SparkSession, root: str) -> DataFrame:

@@ -14,10 +14,13 @@ from equiframe.operators.staging import stage_market_news as stage_news_rows
 from equiframe.plans.screener import panel, staged_rows
 from equiframe.session import materialize, work_path
 from equiframe.sources.ingest import ingest_news
-from equiframe.sources.sinks import merge_upsert, read_or_none
+from equiframe.sources.sinks import VersionedTable, merge_upsert, read_or_none
 from equiframe.sources.tables import HEADLINES, LEXICON, PAGES, PUBLISHERS, read_table
 
 ARTICLE_KEY = list(news.ARTICLE_KEY)
+NEWS_FACT_COLUMNS = (
+    "sk_news_article", "audit_loaded_at", "desc_news_category", "desc_news_title", "desc_news_source", "dt_news_posting", "desc_news_url",
+    "desc_news_related_tickers", *news.SCORE_COLUMNS, "desc_sentiment_score", "rt_sentiment_score_certainty", "audit_fetch_status", "audit_fetched_at")
 
 
 def _headlines(spark: SparkSession, root: str) -> DataFrame:
@@ -73,12 +76,6 @@ def ticker_article_links(spark: SparkSession, root: str) -> DataFrame:
     return news.ticker_links(fetched)
 
 
-def scored_articles(spark: SparkSession, root: str, run_ts=None) -> DataFrame:
-    """Every article scored in one pass (no table written)."""
-    fetched = news.attach_pages(news_article_union(spark, root), read_table(spark, root, PAGES))
-    return news.score_articles(fetched, read_table(spark, root, LEXICON), run_ts=run_ts)
-
-
 def score_news_sentiment_into(spark: SparkSession, root: str, table: str,
                               start: int | None = None, end: int | None = None) -> DataFrame:
     """Score the articles not yet in ``table`` and merge them in; returns the table.
@@ -109,16 +106,42 @@ def score_news_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def news_sentiment_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Per article and load date: metadata, rounded scores, label and status, no text."""
-    return news.news_sentiment(scored_articles(spark, root))
+    """Per article and load date: metadata, rounded scores, label and status, no text.
+
+    Scores come from the stored scored articles, so no page is parsed twice.
+    """
+    return news.news_sentiment(score_news_sentiment(spark, root))
 
 
 def ticker_news_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    """Per ticker and load date: mean compound × certainty of its fetched stock articles."""
-    return news.ticker_sentiment(scored_articles(spark, root)).select(
+    """Per ticker and load date: mean compound × certainty of its fetched stock articles, as stored."""
+    return news.ticker_sentiment(score_news_sentiment(spark, root)).select(
         "desc_ticker", "audit_loaded_at", "rt_sentiment_score", "qty_articles")
 
 
+def add_news_facts(scored: DataFrame, path: str) -> None:
+    """Add the scored articles of load dates after the last finished run to the fact table at ``path``.
+
+    The mark is written after the rows. A run that was stopped takes the same dates
+    again and replaces what it had stored, so no date is skipped or doubled.
+    """
+    spark = scored.sparkSession
+    marks = VersionedTable(spark, f"{path}_marks")
+    new = scored.where(F.col("audit_loaded_at") > (marks.latest_version() or 19700101))
+    newest = new.agg(F.max("audit_loaded_at").alias("audit_loaded_at"))
+    last = newest.first()[0]
+    if last is not None:
+        merge_upsert(spark, path, news.news_sentiment(news.one_row_per_article(new)), ARTICLE_KEY)
+        marks.write(newest, last)
+
+
+def incremental_news_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The stored news-sentiment fact, one row per article, load date and category, after new load dates were added."""
+    path = work_path(spark, "tables", _tag(root), "news_facts")
+    add_news_facts(score_news_sentiment(spark, root), path)
+    return spark.read.parquet(path).select(*NEWS_FACT_COLUMNS)
+
+
 def ingest_market_news(spark: SparkSession, root: str) -> DataFrame:
     """Land the market-news export rows into a raw table partitioned by load date."""
     base = work_path(spark, "tables", _tag(root))

@@ -139,3 +139,35 @@ def fitted_score_weights(spark: SparkSession, root: str, sessions: int = 20) ->
     """How much each of four factor scores deserves to count in predicting the return over the next ``sessions`` rows."""
     fitted = {name: QUINTILE_SCORES[name] for name in ("value", "technical", "fundamental", "momentum")}
     return fit_weights(scores_with_returns(spark, root, sessions), fitted)
+
+
+def risk_profile(closes: DataFrame, sessions_per_year: int = 252) -> DataFrame:
+    """Volatility, beta and deepest drawdown of every ticker from ``desc_ticker, audit_loaded_at, mnt_close_price``.
+
+    A return compares a close with the ticker's previous one; the market return of a
+    date is the plain mean of all of them. A drawdown compares a close with the
+    highest close so far. Sessions without a positive close are left out.
+    """
+    order = Window.partitionBy("desc_ticker").orderBy("audit_loaded_at")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    rows = closes.where("mnt_close_price > 0").select("desc_ticker", "audit_loaded_at", F.col("mnt_close_price").cast("double").alias("close"))
+    # Of equal highest closes the latest is the peak, so the date is compared after the close.
+    rows = rows.withColumns({"change": F.col("close") / F.lag("close").over(order) - 1, "peak": F.max(F.struct("close", "audit_loaded_at")).over(so_far)})
+    rows = materialize(rows.withColumn("drawdown", F.col("close") / F.col("peak.close") - 1), "daily-returns")
+    market = rows.groupBy("audit_loaded_at").agg(F.avg("change").alias("market"))
+    # There is one market row for each load date, so it goes to every task.
+    joined = rows.join(F.broadcast(market), "audit_loaded_at").withColumn("market", F.when(F.col("change").isNotNull(), F.col("market")))
+    worst = F.min(F.struct("drawdown", "audit_loaded_at", F.col("peak.audit_loaded_at").alias("peak_at")))
+    found = joined.groupBy("desc_ticker").agg(
+        F.count("*").alias("qty_sessions"), F.count("change").alias("returns"), F.stddev_samp("change").alias("deviation"),
+        F.covar_pop("change", "market").alias("covariance"), F.var_pop("market").alias("variance"), worst.alias("worst"))
+    enough = F.col("returns") >= 2
+    return found.select(
+        "desc_ticker", "qty_sessions", F.when(enough, F.col("deviation") * sessions_per_year ** 0.5).alias("rt_volatility"),
+        F.when(enough & (F.col("variance") > 0), F.col("covariance") / F.col("variance")).alias("rt_beta"), F.col("worst.drawdown").alias("rt_max_drawdown"),
+        F.col("worst.peak_at").alias("peak_loaded_at"), F.col("worst.audit_loaded_at").alias("trough_loaded_at"))
+
+
+def price_risk_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Risk figures of every ticker from its whole price history."""
+    return risk_profile(panel(spark, root))

@@ -39,17 +39,17 @@ def news_schema() -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in NEWS_COLUMNS])
 
 
-def read_landed_csv(spark: SparkSession, path: str, load_date: str | None = None) -> DataFrame:
-    """Read landed CSV exports as text columns, normalizing headers.
+def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV exports under ``path`` as text, with ``load_date`` from the folder ``load_date=yyyyMMdd`` of each file.
 
-    When ``load_date`` is given it stamps every row, as an export of that date.
+    Values come back exactly: quotes inside quoted values are doubled, a backslash
+    is an ordinary character, and blanks, line breaks and words like NA are kept.
+    An empty value is NULL. All files need the same header line. Headers keep their spelling, see :func:`normalize_headers`.
     """
-    df = spark.read.option("header", True).option("escape", '"').option("multiLine", True) \
-        .option("inferSchema", False).csv(path)
-    df = normalize_headers(df)
-    if load_date is not None:
-        df = df.withColumn("load_date", F.lit(str(load_date)))
-    return df
+    options = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "inferSchema": False, "encoding": "UTF-8", "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "maxCharsPerColumn": -1, "enforceSchema": False}
+    rows = spark.read.options(**options).csv(path)
+    return rows.withColumn("load_date", F.col("load_date").cast("string"))
 
 
 def archive_raw(batch: DataFrame, root: str) -> None:

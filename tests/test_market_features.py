@@ -11,7 +11,7 @@ import pytest
 from equiframe.operators.headline_tickers import headline_tickers
 from equiframe.operators.splits import adjust_for_splits
 from equiframe.plans import news, screener
-from equiframe.plans.research import fit_weights
+from equiframe.plans.research import fit_weights, risk_profile
 
 HISTORY = "desc_ticker string, desc_company string, audit_loaded_at int, valid_to timestamp"
 NEWS = "desc_news_url string, audit_loaded_at int, desc_news_title string"
@@ -100,3 +100,26 @@ def test_weights_equal_a_direct_solution(spark):
 def test_staged_news_carries_the_given_run_time(spark, sf_small):
     when = datetime(2024, 5, 6, 7, 8, 9)
     assert [r[0] for r in news.stage_market_news(spark, sf_small, when).select("audit_created_at").distinct().collect()] == [when]
+
+
+def test_risk_figures_equal_a_plain_calculation(spark, sf_small):
+    closes = screener.panel(spark, sf_small).select("desc_ticker", "audit_loaded_at", "mnt_close_price")
+    table = closes.toPandas().dropna()
+    table["close"] = table["mnt_close_price"].astype(float)
+    table = table[table["close"] > 0].sort_values(["desc_ticker", "audit_loaded_at"])
+    table["change"] = table.groupby("desc_ticker")["close"].pct_change()
+    table["market"] = table.groupby("audit_loaded_at")["change"].transform("mean")
+    found = {r.desc_ticker: r for r in risk_profile(closes).collect()}
+    assert found.keys() == set(table["desc_ticker"])
+    for ticker, rows in table.groupby("desc_ticker"):
+        r, used = found[ticker], rows.dropna()
+        highest = rows["close"].cummax()
+        drop = rows["close"] / highest - 1
+        trough = rows.loc[drop.idxmin(), "audit_loaded_at"]
+        until = rows[rows["audit_loaded_at"] <= trough]
+        peak = until.loc[until["close"] == until["close"].max(), "audit_loaded_at"].max()
+        assert (r.qty_sessions, r.trough_loaded_at, r.peak_loaded_at) == (len(rows), trough, peak)
+        assert r.rt_max_drawdown == pytest.approx(drop.min())
+        if len(used) >= 2:
+            assert r.rt_volatility == pytest.approx(used["change"].std() * 252 ** 0.5)
+            assert r.rt_beta == pytest.approx(np.cov(used["change"], used["market"])[0, 1] / used["market"].var())
