@@ -108,8 +108,9 @@ def tree_members(nodes: DataFrame, percent: int) -> DataFrame:
     # The smallest partner has the shortest list, so that one decides how many runs must be shared.
     entries = entries.selectExpr("*", f"n_runs - {least} AS lacking", f"{least} - ({least} * {percent} + 99) div 100 AS partner_lacking")
     entries = materialize(entries, "shared-run-members")
-    able = entries.groupBy("node", "partner_lacking").count().where("count > partner_lacking div 2").select("node")
-    entries = entries.where("place <= lacking").join(able, "node", "left_semi")
+    able = entries.groupBy("node", "partner_lacking").count().where("count > partner_lacking div 2")
+    # Strangers that pass this filter only make a tree larger.
+    entries = keep_slots(entries.where("place <= lacking"), able.select(F.xxhash64("node").alias("key")), F.xxhash64("node"))
 
     highest = F.length(F.bin(F.floor(F.col("n_runs") * 100 / percent)))
     own = F.length(F.bin("n_runs"))
@@ -119,6 +120,7 @@ def tree_members(nodes: DataFrame, percent: int) -> DataFrame:
         F.count("*").alias("sets"), F.bit_xor(F.xxhash64("node")).alias("a"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("b"), F.min("guest").alias("guests"))
     trees = trees.where("sets > 1 and not guests").groupBy("size_range", "sets", "a", "b").agg(F.min("run").alias("run"))
     trees = materialize(trees.select("size_range", "run", F.ceil(F.col("sets") / SETS_PER_TREE).cast("int").alias("parts")), "trees")
+    entries = keep_slots(entries, trees.select(F.xxhash64("size_range", "run").alias("key")), F.xxhash64("size_range", "run"))
     dealt = entries.join(trees, ["size_range", "run"]).withColumn("side", F.pmod(F.xxhash64("node"), "parts").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     cell = F.least("side", "other") * F.col("parts") + F.greatest("side", "other")
