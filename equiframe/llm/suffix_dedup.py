@@ -36,6 +36,37 @@ def _context(words: np.ndarray, at: np.ndarray, span: int) -> np.ndarray:
     return short[at[:, None] + np.arange(span)]
 
 
+def _hidden_repeats(suffixes: DataFrame, reached: DataFrame, least_words: int) -> DataFrame:
+    """``row, start, end`` of repeats whose two copies never are neighbours, because others match longer on one side.
+
+    A suffix may hide one if its longest matches on both sides would make a
+    passage together, but no neighbour matches as far on both. Where an anchor has
+    such a suffix, every window of ``least_words`` words within reach is hashed,
+    and the windows that occur again are kept.
+    """
+    whole = reached.where(F.col("right") + F.col("left") >= least_words)
+    hidden = whole.where("found_right < right or found_left < left").select(F.xxhash64("anchor").alias("key"))
+    near = keep_slots(whole, hidden, F.xxhash64("anchor")).select("row", "place", "right", "left")
+    near = materialize(near, "hidden-anchors")
+    cut = keep_slots(suffixes, near.select(F.xxhash64("row", "place").alias("key")), F.xxhash64("row", "place"))
+
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            after, before = (np.frombuffer(b"".join(batch[c]), dtype=">u4").reshape(len(batch), -1) for c in ("after", "before"))
+            around = np.hstack([before[:, ::-1], after]).astype(np.uint64)
+            prints = run_hashes(around.ravel(), least_words).view(np.int64)
+            offsets = np.arange(least_words + 1)
+            inside = (offsets >= least_words - batch["left"].to_numpy()[:, None]) & (offsets <= batch["right"].to_numpy()[:, None])
+            suffix, offset = np.nonzero(inside)
+            yield pd.DataFrame({
+                "row": batch["row"].to_numpy()[suffix], "start": batch["place"].to_numpy()[suffix] - least_words + offset,
+                "print": prints[suffix * 2 * least_words + offset]})
+
+    found = cut.join(near, ["row", "place"]).select("row", "place", "right", "left", "after", "before")
+    found = materialize(found.mapInPandas(windows, "row long, start int, print long").distinct(), "hidden-windows")
+    return repeated_rows(found, "print").select("row", "start", (F.col("start") + least_words).alias("end"))
+
+
 def find_repeats(docs: DataFrame, text: str = "text", row_id: str = "doc_id", least_words: int = 50) -> DataFrame:
     """``start, words`` (in words, from 0) of every passage of ``least_words`` or more that occurs again.
 
@@ -44,8 +75,10 @@ def find_repeats(docs: DataFrame, text: str = "text", row_id: str = "doc_id", le
     least one. Anchors that occur once are dropped before any text moves. The
     rest are sorted across the cluster by the words that follow, and once more by
     the words before; neighbours are compared, also where one task's range ends
-    and the next begins, and matches extended to both sides. Overlapping
-    matches of a document are joined. One row per passage and occurrence, the
+    and the next begins, and matches extended to both sides. Copies that are no
+    neighbours in either order, as others match longer on one side, are found by
+    the hashes of whole windows around their anchors. Overlapping matches of a
+    document are joined. One row per passage and occurrence, the
     first one included. Words are separated by white space and A-Z lower-cased.
     Null, empty and short texts have no passages; of rows repeated in full each
     gives its passages.
@@ -89,7 +122,7 @@ def find_repeats(docs: DataFrame, text: str = "text", row_id: str = "doc_id", le
     cut = materialize(cut, "suffixes")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Matches between neighbours, then the first and last suffix of the range, which have neighbours elsewhere."""
+        """How far each suffix matches its neighbours, then the range's first and last one, with neighbours elsewhere."""
         first = last = None
         for batch in batches:
             if last is None:
@@ -99,15 +132,17 @@ def find_repeats(docs: DataFrame, text: str = "text", row_id: str = "doc_id", le
             last = batch.tail(1)
             sides = [np.frombuffer(b"".join(batch[c]), dtype=">u4").reshape(len(batch), -1) for c in ("after", "before")]
             anchor = batch["anchor"].to_numpy()
-            right, left = (_common(x[1:], x[:-1]) for x in sides)
-            same = (anchor[1:] == anchor[:-1]) & (right + left >= least_words)
-            for own in (batch[1:][same], batch[:-1][same]):
-                place = own["place"].to_numpy()
-                yield pd.DataFrame({"row": own["row"], "start": place - left[same], "end": place + right[same]}).reindex(columns=columns)
+            right, left = (np.where(anchor[1:] == anchor[:-1], _common(x[1:], x[:-1]), 0) for x in sides)
+            found = right + left >= least_words
+            pairs = {"right": right, "left": left, "found_right": right * found, "found_left": left * found}
+            best = {name: np.maximum(np.append(x, 0), np.append(0, x)) for name, x in pairs.items()}
+            out = batch[["row", "place", "anchor"]].assign(**best)
+            yield out[out["right"] > 0].reindex(columns=columns)
         if last is not None:
             yield pd.concat([first, last]).drop_duplicates(["row", "place"]).reindex(columns=columns)
 
-    schema = f"{suffix}, start int, end int"
+    reach = ["right", "left", "found_right", "found_left"]
+    schema = ", ".join([suffix, *(f"{name} int" for name in reach)])
     columns = [field.split()[0] for field in schema.split(", ")]
 
     def matches(*sides: str) -> DataFrame:
@@ -115,14 +150,17 @@ def find_repeats(docs: DataFrame, text: str = "text", row_id: str = "doc_id", le
         ranges = cut.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compare, schema)
         ranges = materialize(ranges, "neighbour-matches")
         # Two rows for each range, so one task holds them all.
-        edges = ranges.where("anchor is not null").select("row", "place", "anchor", "after", "before")
+        edges = ranges.where("right is null").select("row", "place", "anchor", "after", "before")
         edges = edges.coalesce(1).sortWithinPartitions(*order).mapInPandas(compare, schema)
-        return ranges.unionByName(edges).where("start is not null").select("row", "start", "end")
+        return ranges.unionByName(edges).where("right is not null").select("row", "place", "anchor", *reach)
 
-    spans = materialize(matches("after", "before").unionByName(matches("before", "after")).distinct(), "repeat-matches")
+    both = matches("after", "before").unionByName(matches("before", "after"))
+    reached = materialize(both.groupBy("row", "place", "anchor").agg(*(F.max(name).alias(name) for name in reach)), "repeat-matches")
+    spans = reached.where("found_right + found_left > 0").selectExpr("row", "place - found_left as start", "place + found_right as end")
+    spans = materialize(spans.unionByName(_hidden_repeats(cut, reached, least_words)), "repeat-spans")
     along = Window.partitionBy("row").orderBy("start", "end")
-    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    spans = spans.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    end = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("new", F.coalesce(F.col("start") > end, F.lit(True)).cast("int"))
     spans = spans.withColumn("passage", F.sum("new").over(along.rowsBetween(Window.unboundedPreceding, 0)))
     spans = spans.groupBy("row", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     names = wanted.select("row", F.col("id").alias(row_id))

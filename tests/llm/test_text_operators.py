@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -100,6 +100,35 @@ def test_repeated_passages(spark, odd_texts):
     assert covered == {1: set(range(120)), 2: set(range(120)), 3: set(range(60)) | set(range(61, 120)), 8: set(range(60, 115))}
 
 
+def repeated_words(texts: dict[int, str], length: int) -> set[tuple[int, int]]:
+    """Every word that lies in a window of ``length`` words with a second occurrence, by comparing all windows."""
+    places = defaultdict(list)
+    for key, text in texts.items():
+        words = text.split()
+        for start in range(len(words) - length + 1):
+            places[tuple(words[start:start + length])].append((key, start))
+    return {(key, start + i) for found in places.values() if len(found) > 1 for key, start in found for i in range(length)}
+
+
+def test_passages_hidden_by_longer_matches_are_found(spark):
+    rng = random.Random(11)
+    passage = prose(900, 60).split()
+    texts = {1: prose(1, 30).split() + passage + prose(2, 30).split(), 2: prose(3, 30).split() + passage + prose(4, 30).split()}
+    # Many texts share more with either copy on one side of a place in the passage, but no 50 words in all.
+    for i in range(48):
+        start = rng.randint(0, 30)
+        own = texts[1 + i % 2]
+        side = own[start:start + 45] if i % 4 < 2 else own[start + 45:start + 90]
+        texts[10 + i] = prose(1000 + i, rng.randint(0, 9)).split() + side + prose(2000 + i, 9).split()
+    # Texts of few different pieces, so copies of every length meet.
+    pieces = [prose(3000 + i, rng.randint(5, 30)).split() for i in range(12)]
+    for i in range(60):
+        texts[100 + i] = [w for _ in range(5) for w in rng.choice(pieces)]
+    texts = {key: " ".join(words) for key, words in texts.items()}
+    found = suffix_dedup.find_repeats(table(spark, list(texts.items()))).collect()
+    assert {(r.doc_id, r.start + i) for r in found for i in range(r.words)} == repeated_words(texts, 50)
+
+
 def test_benchmark_passages_are_found_and_cut(spark):
     item = prose(7, 14)
     docs = table(spark, [(1, f"Before. {item.upper()}! After."), (2, " ".join(item.split()[:9]) + " end"), (3, "Short ITEM."), (4, None)])
