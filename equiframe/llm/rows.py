@@ -59,8 +59,8 @@ def keep_slots(df: DataFrame, keys: DataFrame, key: Column, bits: int = 26) -> D
     return found.where(F.expr("shiftrightunsigned(_slot_mask, _slot_bit) & 1L = 1L")).drop("_slot_word", "_slot_mask", "_slot_bit")
 
 
-def repeated_rows(df: DataFrame, key: str) -> DataFrame:
-    """Rows of the written table ``df`` whose ``key`` occurs more than once.
+def repeated_rows(df: DataFrame, key: str, wanted: Column | None = None) -> DataFrame:
+    """Rows of the written table ``df`` whose ``key`` occurs more than once; only ``wanted`` ones, if given.
 
     A key that holds over a thousandth of all rows would crowd one task of a
     join by key. There are fewer than a thousand such keys at any size, so they
@@ -68,7 +68,8 @@ def repeated_rows(df: DataFrame, key: str) -> DataFrame:
     """
     counts = materialize(df.groupBy(key).agg(F.count("*").alias("seen")).where("seen > 1"), f"repeated-{key}")
     heavy = F.col("seen") > df.count() / 1000
-    marked = df.join(F.broadcast(counts.where(heavy).select(key, F.lit(True).alias("_heavy"))), key, "left")
+    rows = df if wanted is None else df.where(wanted)
+    marked = rows.join(F.broadcast(counts.where(heavy).select(key, F.lit(True).alias("_heavy"))), key, "left")
     light = marked.where("_heavy is null").join(counts.where(~heavy), key, "left_semi")
     return marked.where("_heavy").unionByName(light).drop("_heavy")
 

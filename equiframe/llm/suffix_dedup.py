@@ -41,12 +41,12 @@ def _hidden_repeats(suffixes: DataFrame, reached: DataFrame, least_words: int) -
 
     A suffix may hide one if its longest matches on both sides would make a
     passage together, but no neighbour matches as far on both. Where an anchor has
-    such a suffix, every window of ``least_words`` words within reach is hashed,
-    and the windows that occur again are kept.
+    such a suffix, every window of ``least_words`` words within reach is hashed.
+    Windows that occur again are kept, but for those inside a match found before.
     """
     whole = reached.where(F.col("right") + F.col("left") >= least_words)
     hidden = whole.where("found_right < right or found_left < left").select(F.xxhash64("anchor").alias("key"))
-    near = keep_slots(whole, hidden, F.xxhash64("anchor")).select("row", "place", "right", "left")
+    near = keep_slots(whole, hidden, F.xxhash64("anchor")).drop("anchor")
     near = materialize(near, "hidden-anchors")
     cut = keep_slots(suffixes, near.select(F.xxhash64("row", "place").alias("key")), F.xxhash64("row", "place"))
 
@@ -57,14 +57,15 @@ def _hidden_repeats(suffixes: DataFrame, reached: DataFrame, least_words: int) -
             prints = run_hashes(around.ravel(), least_words).view(np.int64)
             offsets = np.arange(least_words + 1)
             inside = (offsets >= least_words - batch["left"].to_numpy()[:, None]) & (offsets <= batch["right"].to_numpy()[:, None])
+            new = (offsets < least_words - batch["found_left"].to_numpy()[:, None]) | (offsets > batch["found_right"].to_numpy()[:, None])
             suffix, offset = np.nonzero(inside)
             yield pd.DataFrame({
                 "row": batch["row"].to_numpy()[suffix], "start": batch["place"].to_numpy()[suffix] - least_words + offset,
-                "print": prints[suffix * 2 * least_words + offset]})
+                "print": prints[suffix * 2 * least_words + offset], "new": new[suffix, offset]})
 
-    found = cut.join(near, ["row", "place"]).select("row", "place", "right", "left", "after", "before")
-    found = materialize(found.mapInPandas(windows, "row long, start int, print long").distinct(), "hidden-windows")
-    return repeated_rows(found, "print").select("row", "start", (F.col("start") + least_words).alias("end"))
+    found = cut.join(near, ["row", "place"]).drop("anchor").mapInPandas(windows, "row long, start int, print long, new boolean")
+    found = materialize(found.groupBy("row", "start", "print").agg(F.min("new").alias("new")), "hidden-windows")
+    return repeated_rows(found, "print", F.col("new")).select("row", "start", (F.col("start") + least_words).alias("end"))
 
 
 def find_repeats(docs: DataFrame, text: str = "text", row_id: str = "doc_id", least_words: int = 50) -> DataFrame:
