@@ -41,6 +41,11 @@ def row_keys(row_id: Column, text: Column) -> list[Column]:
     return [F.xxhash64(F.lit(1), row_id, text).alias("key_a"), F.xxhash64(F.lit(2), text, row_id).alias("key_b")]
 
 
+def whole_rows(docs: DataFrame, row_id: str, text: str) -> DataFrame:
+    """``doc, key_a, key_b``: each row as one struct beside its keys, so no column of its own can clash with a helper's."""
+    return docs.select(F.struct(*docs.columns).alias("doc"), *row_keys(F.col(row_id), F.col(text)))
+
+
 def keep_slots(df: DataFrame, keys: DataFrame, key: Column, bits: int = 26) -> DataFrame:
     """Rows of ``df`` whose ``key`` may be in ``keys.key``, without shuffling ``df``.
 
@@ -79,10 +84,9 @@ def drop_rows(docs: DataFrame, dropped: DataFrame, repeated: DataFrame, row_id:
 
     Both tables hold ``key_a`` and ``key_b`` from :func:`row_keys`.
     """
-    names = docs.columns
-    keyed = docs.select("*", *row_keys(F.col(row_id), F.col(text)))
-    left = keyed.join(dropped, ["key_a", "key_b"], "left_anti")
-    if repeated.isEmpty():
-        return left.select(*names)
-    once = left.join(repeated, ["key_a", "key_b"], "left_semi").dropDuplicates(["key_a", "key_b"])
-    return left.join(repeated, ["key_a", "key_b"], "left_anti").unionByName(once).select(*names)
+    keys = ["key_a", "key_b"]
+    left = whole_rows(docs, row_id, text).join(dropped, keys, "left_anti")
+    if not repeated.isEmpty():
+        once = left.join(repeated, keys, "left_semi").dropDuplicates(keys)
+        left = left.join(repeated, keys, "left_anti").unionByName(once)
+    return left.select("doc.*")
