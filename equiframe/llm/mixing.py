@@ -100,6 +100,7 @@ def mix_sources(docs: DataFrame, text: str = "text", row_id: str = "doc_id", sou
     depends only on the seed, the id and the text, so reruns agree. An empty
     table gives an empty result.
     """
-    keyed = with_order(docs, text, row_id, source, seed)
-    narrow = materialize(keyed.select(F.col(source).alias("source"), "size", "order_key"), "mix-keys")
-    return apply_mix(keyed, plan_mix(narrow, weights, max_repeats), source)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), *[F.col(c).alias(n) for c, n in ((row_id, "id"), (text, "text"), (source, "source"))])
+    keyed = with_order(rows, "text", "id", "source", seed).drop("id", "text")
+    mixed = apply_mix(keyed, plan_mix(materialize(keyed.drop("doc"), "mix-keys"), weights, max_repeats))
+    return mixed.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in ADDED], *ADDED)

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from equiframe.llm import (
     decontamination, exact_dedup, fixity, html_extraction, license_scan, mixing, near_dedup, pii_surrogates, quality, suffix_dedup)
@@ -141,6 +142,39 @@ def test_benchmark_passages_are_found_and_cut(spark):
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == 4
 
 
+def test_benchmark_hits_equal_a_comparison_of_all_windows(spark):
+    rng = random.Random(21)
+    # Few different words, so windows of every item length meet; made-up items of 1 to 30 words.
+    items = [(k, " ".join(rng.choices("abcd", k=rng.choice([3, 7, 9, 10, 11, 30])))) for k in range(30)] + [(30, "rare"), (30, "rare"), (None, "a b c d")]
+    texts = [(k, " ".join(rng.choices("abcde", k=rng.randint(0, 400)))) for k in range(60)] + [(60, "one Rare word"), (60, "one Rare word"), (61, None)]
+    texts += [(70 + k, prose(k, 50) + " " + items[k][1] + " " + prose(k, 9)) for k in range(30)]
+    want = Counter()
+    for key, text in texts:
+        words, hit, met = (text or "").lower().split(), set(), set()
+        for item, wording in items:
+            own = wording.split()
+            size = min(10, len(own))
+            windows = {tuple(own[i:i + size]) for i in range(len(own) - size + 1)}
+            starts = [i for i in range(len(words) - size + 1) if tuple(words[i:i + size]) in windows]
+            hit |= {i + j for i in starts for j in range(size)}
+            met |= {item} if starts else set()
+        want[key, len(words), tuple(sorted(hit)), tuple(sorted(met - {None}))] += 1
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_passages(table(spark, texts), benchmark).collect()
+    assert Counter((r.doc_id, r.n_words, tuple(r.hit_words), tuple(sorted(r.item_ids))) for r in found) == want
+
+
+def test_columns_named_like_helpers_do_no_harm(spark, odd_texts):
+    names = ["doc", "key_a", "key_b", "epochs", "cut_key", "retried", "hit_words", "n_words", "id", "piece", "order_key", "known"]
+    docs = table(spark, [r for r in odd_texts if r[0] != 9]).select("*", *[F.lit(f"own {name}").alias(name) for name in names])
+    items = spark.createDataFrame([(1, prose(4, 80))], "item_id long, text string")
+    for operator in (exact_dedup.drop_copies, near_dedup.drop_near_copies, lambda d: decontamination.drop_contaminated(d, items),
+                     lambda d: decontamination.cut_passages(d, items), mixing.mix_sources, lambda d: pii_surrogates.replace_entities(d, "k")):
+        out = operator(docs)
+        assert out.columns[:5] == docs.columns[:5] or "taken" in out.columns
+        assert {tuple(r) for r in out.select(*names).collect()} == {tuple(f"own {name}" for name in names)}
+
+
 def test_license_phrases_and_notices(spark):
     notice = "This work is licensed under the GNU General Public License, version 3."
     texts = [(1, "x " * 100 + "under the\nMIT License, under the mit license"), (2, notice), (3, "the license under mit"), (4, None), (5, "CC BY-NC")]
@@ -184,6 +218,45 @@ def test_surrogates_keep_format_identity_and_distinctness(spark):
     assert (rows[50].text, rows[52].text, rows[52].n_entities) == (None, "nothing here", 0)
 
 
+def test_one_entity_gets_one_surrogate_however_it_is_written(spark):
+    # Made-up personal data.
+    texts = {
+        1: "+1 (555) 010-1234, +1 555 010 1234, +15550101234, (555) 010-1234",
+        2: "4111 1111 1111 1111 or 4111111111111111 or 4111-1111-1111-1111",
+        3: "Mrs Huber came. Ms Huber spoke, and Huber left Berlin.",
+        4: "Mr John Smith and Herr Dr. Maier: Smith asked John, Maier paid.",
+        5: "jane@jane-doe.com, JOE@jane-doe.com, ann@gmail.com",
+        6: "+33 1 42 68 53 00 is not 3.14 or 2024-05-06",
+        7: "Госпожа Иванова и Господин Петров. Иванова ушла.",
+        8: "Release 10.4 of May costs 1000 2000 units, see Berlin (2020) 12-15",
+        9: "0123456789abcdef0123456789abcdef 0123456789ABCDEF0123456789ABCDEF"}
+    new = {r.doc_id: r.text for r in pii_surrogates.replace_entities(table(spark, list(texts.items())), "secret").collect()}
+    phones = new[1].split(", ")
+    assert [re.sub(r"\d", "0", p) for p in phones] == [re.sub(r"\d", "0", p) for p in texts[1].split(", ")]
+    assert len({re.sub(r"^\+1|\D", "", p) for p in phones}) == 1 and "5550101234" not in re.sub(r"\D", "", new[1])
+    cards = new[2].split(" or ")
+    assert len({re.sub(r"\D", "", c) for c in cards}) == 1 and cards[0][4] == " " and cards[2][4] == "-" and "4111" not in new[2]
+    huber = re.fullmatch(r"Mrs (\w+lina) came. Ms (\w+) spoke, and (\w+) left Berlin.", new[3]).groups()
+    assert len(set(huber)) == 1
+    john, smith, maier, *later = re.fullmatch(r"Mr (\w+bert) (\w+bert) and Herr Dr. (\w+bert): (\w+) asked (\w+), (\w+) paid.", new[4]).groups()
+    assert later == [smith, john, maier] and len({john, smith, maier}) == 3
+    jane, joe, ann = new[5].split(", ")
+    assert jane.split("@")[1] == joe.split("@")[1] and re.fullmatch(r"[a-z]{4}-[a-z]{3}\.com", jane.split("@")[1]) and "jane" not in new[5]
+    assert joe.split("@")[0].isupper() and ann.endswith("@gmail.com") and not ann.startswith("ann@")
+    assert re.fullmatch(r"\+33 \d \d\d \d\d \d\d \d\d is not 3.14 or 2024-05-06", new[6]) and "42 68" not in new[6]
+    assert re.fullmatch(r"Госпожа (\w+рова) и Господин \w+ров. \1 ушла.", new[7])
+    assert new[8] == texts[8]
+    small, large = new[9].split(" ")
+    assert small.upper() == large and small != texts[9][:32]
+
+
+def test_short_addresses_never_run_out_of_surrogates(spark):
+    # Made-up one-letter addresses: all 26 letters are taken by real ones.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = pii_surrogates.replace_entities(table(spark, [(i, f"{c}@example.com") for i, c in enumerate(letters)]), "k").collect()
+    assert len({r.text for r in rows}) == 26 and not {r.text[0] for r in rows if len(r.text) == 13} & set(letters)
+
+
 def test_fixity_audit_locates_damage(spark):
     rows = [(i, f"record {i}") for i in range(5000)] + [(7, "again"), (9, None)]
     # Made-up damage: one record changed, one lost, one added.
@@ -192,6 +265,10 @@ def test_fixity_audit_locates_damage(spark):
     found = {tuple(r) for r in fixity.audit_replicas(first, second, "place", ["body"]).collect()}
     assert found == {(4321, "changed"), (17, "missing"), (999_999, "added")}
     assert fixity.audit_replicas(first, first, "place", ["body"]).count() == 0
+    # Replicas that cover different ranges, up to the ends of 64-bit offsets.
+    near, far = spark.range(100).selectExpr("id as place", "'x' as body"), spark.createDataFrame([(5000, "x"), (-2**63, "y"), (2**63 - 1, "z")], "place long, body string")
+    found = {tuple(r) for r in fixity.audit_replicas(near, near.limit(0).union(far), "place", ["body"]).collect()}
+    assert found == {(k, "missing") for k in range(100)} | {(5000, "added"), (-2**63, "added"), (2**63 - 1, "added")}
     assert fixity.audit_replicas(first.limit(0), first.limit(0), "place", ["body"]).count() == 0
 
 
