@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiframe.functions import columns as C
+from equiframe.operators.sentiment import score_texts
 from equiframe.operators.staging import SNAPSHOT_ORDER
+from equiframe.operators.text import fetch_status_col, paragraph_text_col
+from equiframe.session import materialize
 from equiframe.sources.sinks import VersionedTable, read_or_none
 
 
@@ -127,3 +130,45 @@ def news_counts_by_posting_day(spark: SparkSession, source: str, table: str, che
     if parts is None:
         return spark.createDataFrame([], "posting_date date, category string, qty_articles bigint")
     return parts.groupBy("posting_date", "category").agg(F.sum("qty_articles").alias("qty_articles"))
+
+
+# --- market news: scores of pages that arrive late -----------------------------------------
+
+def score_pages(batch: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """``url, fetched_at, status, compound`` of each fetched page; a page of too little text has 'Failed' and 0."""
+    pages = batch.where("url is not null and fetched_at is not null").select("url", "fetched_at", paragraph_text_col("html").alias("text"))
+    pages = pages.withColumn("status", fetch_status_col("text")).withColumn("page", F.sha2("text", 256))
+    pages = materialize(pages.withColumn("text", F.when(F.col("status") == "Success", F.col("text"))), "arrived-pages")
+    scores = score_texts(pages.where("text is not null").select("page", "text").dropDuplicates(["page"]), lexicon, "page", "text")
+    scored = pages.join(scores.select("page", F.col("rt_compound_sentiment_score").alias("score")), "page", "left")
+    return scored.select("url", "fetched_at", "status", F.coalesce("score", F.lit(0.0)).alias("compound"))
+
+
+def late_page_scores(spark: SparkSession, headlines: str, pages: str, lexicon: DataFrame, table: str, checkpoint: str, days: int = 7) -> DataFrame:
+    """One row per headline URL: the score of its page, or 'Expired' if none was fetched in time.
+
+    A page counts if it was fetched less than ``days`` days after midnight of the
+    URL's first load date. Both streams store narrow facts: when a URL was seen,
+    and how a page scored. So every page is read once, when it arrives, and its
+    text is not kept. Headlines wait as stored rows, which survive restarts, and
+    no operator state grows. The facts are put together on reading, by the times
+    in the rows alone, so the order of arrival never changes the result: an
+    'Expired' row is mended if a page fetched in time arrives after all.
+    """
+    def sightings(batch: DataFrame) -> DataFrame:
+        return batch.where("url is not null").groupBy("url").agg(F.min(C.load_key_col("load_date")).alias("first_load"))
+
+    seen = run_into_parts(read_stream(spark, headlines), f"{table}/seen", f"{checkpoint}/seen", sightings)
+    scored = run_into_parts(read_stream(spark, pages), f"{table}/pages", f"{checkpoint}/pages", lambda batch: score_pages(batch, lexicon))
+    if seen is None:
+        seen = spark.createDataFrame([], "url string, first_load int")
+    if scored is None:
+        scored = spark.createDataFrame([], "url string, fetched_at timestamp, status string, compound double")
+    # The earliest fetch decides: if it is too late, all others are.
+    first = scored.groupBy("url").agg(F.min(F.struct("fetched_at", "status", "compound")).alias("page"))
+    rows = seen.groupBy("url").agg(F.min("first_load").alias("first_load")).join(first, "url", "left")
+    page = F.when(F.col("page.fetched_at") < C.session_ts_col("first_load") + F.make_dt_interval(F.lit(days)), F.col("page"))
+    return rows.select(
+        F.col("url").alias("desc_news_url"), F.col("first_load").alias("first_loaded_at"),
+        F.coalesce(page["status"], F.lit("Expired")).alias("audit_fetch_status"), page["fetched_at"].alias("audit_fetched_at"),
+        page["compound"].alias("rt_compound_sentiment_score"))

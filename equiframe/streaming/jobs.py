@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from equiframe.plans.news import _tag
 from equiframe.session import work_path
-from equiframe.sources.tables import HEADLINES, SCREENER, table_path
+from equiframe.sources.tables import HEADLINES, LEXICON, PAGES, SCREENER, read_table, table_path
 from equiframe.streaming import feeds
 
 
@@ -33,3 +33,9 @@ def streaming_news_counts_by_posting_day(spark: SparkSession, root: str) -> Data
     """Distinct market-news articles per posting day and category."""
     table, ckpt = _locations(spark, root, "news_counts_by_posting_day")
     return feeds.news_counts_by_posting_day(spark, table_path(root, HEADLINES), table, ckpt)
+
+
+def streaming_late_page_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each market-news URL with the score of its page, if one was fetched within seven days."""
+    table, ckpt = _locations(spark, root, "late_page_scores")
+    return feeds.late_page_scores(spark, table_path(root, HEADLINES), table_path(root, PAGES), read_table(spark, root, LEXICON), table, ckpt)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from equiframe.session import new_run_path
 from equiframe.streaming import feeds
@@ -43,3 +43,38 @@ def test_ticker_state_ignores_late_older_exports(spark):
     assert state(("AA", "20230104", 5, 70.0, 1, 10.0, 9.0, "1%", None), ("AA", "20230104", 6, 60.0, 1, 11.0, 9.0, "1%", None)) == {("AA", 20230104, 11.0, 60)}
     assert state(("AA", "20230103", 9, 90.0, 1, 12.0, 9.0, "1%", None), ("BB", "20230103", 1, 1.0, 2, 3.0, 3.0, "-", "u")) == {("AA", 20230104, 11.0, 60), ("BB", 20230103, 3.0, 1)}
     assert state(("AA", "20230105", 1, 1.0, 1, 13.0, 9.0, "1%", None)) == {("AA", 20230105, 13.0, 1), ("BB", 20230103, 3.0, 1)}
+
+
+def test_pages_are_scored_once_however_late_they_arrive(spark, monkeypatch):
+    base = new_run_path(spark, "page-stream")
+    lexicon = spark.createDataFrame([("good", 2.0), ("bad", -2.0)], "token string, valence double")
+    scored = []
+    score_pages = feeds.score_pages
+
+    def counted(batch, words):
+        scored.extend(r.url for r in batch.select("url").collect())
+        return score_pages(batch, words)
+
+    monkeypatch.setattr(feeds, "score_pages", counted)
+
+    def arrive(headlines=(), pages=()):
+        # Made-up feed rows and pages.
+        news = [("t", "s", "2023-01-03", url, "Blog", day) for url, day in headlines]
+        spark.createDataFrame(news, NEWS).write.mode("append").parquet(f"{base}/news")
+        crawled = [(url, datetime.fromisoformat(at + "+00:00"), html) for url, at, html in pages]
+        spark.createDataFrame(crawled, "url string, fetched_at timestamp, html string").write.mode("append").parquet(f"{base}/crawl")
+        found = feeds.late_page_scores(spark, f"{base}/news", f"{base}/crawl", lexicon, f"{base}/facts", f"{base}/checkpoint")
+        found = found.withColumn("at", found.audit_fetched_at.cast("string"))
+        return {r.desc_news_url: (r.first_loaded_at, r.audit_fetch_status, r.at, r.rt_compound_sentiment_score and (r.rt_compound_sentiment_score > 0)) for r in found.collect()}
+
+    good, bad = (f"<p>{word} {'day ' * 300}</p>" for word in ("good", "bad"))
+    expired = (20230104, "Expired", None, None)
+    assert arrive([("u1", "20230104"), ("u2", "20230104"), ("u3", "20230104"), (None, "20230104")]) == {"u1": expired, "u2": expired, "u3": expired}
+    # One page just in time, one at the limit, one without a headline yet.
+    first = arrive([("u1", "20230105")], [("u1", "2023-01-10T23:59:59", good), ("u2", "2023-01-11T00:00:00", good), ("u4", "2023-01-01T00:00:00", bad)])
+    assert first == {"u1": (20230104, "Success", "2023-01-10 23:59:59", True), "u2": expired, "u3": expired}
+    last = arrive([("u4", "20230104"), ("u1", "20230103")], [("u3", "2023-01-05T00:00:00", "<p>short</p>")])
+    # An earlier sighting of u1 moves its limit before the fetch.
+    assert last == {"u1": (20230103, "Expired", None, None), "u2": expired, "u3": (20230104, "Failed", "2023-01-05 00:00:00", 0.0),
+                    "u4": (20230104, "Success", "2023-01-01 00:00:00", False)}
+    assert arrive() == last and sorted(scored) == ["u1", "u2", "u3", "u4"]
