@@ -22,13 +22,15 @@ class Template:
     """A licence text in plain lower-case words.
 
     A phrase must stand word for word. Of a notice, a block must hold at least
-    the given share of the distinct words.
+    the given share of the distinct words, and all words of ``telling``: those
+    that set the licence apart from others with nearly the same notice.
     """
 
     label: str
     text: str
     share: float = 1.0
     phrase: bool = False
+    telling: tuple[str, ...] = ()
 
 
 PHRASES = (
@@ -38,10 +40,10 @@ PHRASES = (
 )
 NOTICES = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", 0.8),
-    Template("apache-2", "licensed under the apache license version 2 0", 0.8),
-    Template("gpl-3", "licensed under the gnu general public license version 3", 0.8),
+    Template("apache-2", "licensed under the apache license version 2 0", 0.8, telling=("apache", "2")),
+    Template("gpl-3", "licensed under the gnu general public license version 3", 0.8, telling=("gnu", "general", "3")),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", 0.8),
-    Template("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", 0.8),
+    Template("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", 0.8, telling=("noncommercial",)),
 )
 
 
@@ -59,8 +61,8 @@ def template_index(spark: SparkSession, templates: tuple[Template, ...], order:
     for number, template in enumerate(templates):
         words = sorted(set(template.text.split()), key=rank.__getitem__)
         need = ceil(template.share * len(words) - 1e-9)
-        rows += [(number, template.label, template.phrase, template.text.split(), words, need, place, words[place]) for place in range(len(words) - need + 1)]
-    return spark.createDataFrame(rows, "template int, label string, phrase boolean, wording array<string>, words array<string>, need int, place int, token string")
+        rows += [(number, template.label, template.phrase, template.text.split(), words, list(template.telling), need, place, words[place]) for place in range(len(words) - need + 1)]
+    return spark.createDataFrame(rows, "template int, label string, phrase boolean, wording array<string>, words array<string>, telling array<string>, need int, place int, token string")
 
 
 def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES, text: str = "text", row_id: str = "doc_id") -> DataFrame:
@@ -95,7 +97,7 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
 
     pairs = tokens.join(broadcast_small(template_index(docs.sparkSession, templates, order)), "token")
     left = 1 + F.least(F.size("words") - F.col("place") - 1, F.size("held") - F.col("at") - 1)
-    pairs = pairs.where((F.size("held") >= F.col("need")) & (left >= F.col("need"))).withColumn("common", F.array_intersect("words", "held"))
+    pairs = pairs.where((F.size("held") >= F.col("need")) & (left >= F.col("need")) & (F.size(F.array_except("telling", "held")) == 0)).withColumn("common", F.array_intersect("words", "held"))
     # A block meets a template once, at the rarest word that both hold.
     pairs = pairs.where((F.col("common")[0] == F.col("token")) & (F.size("common") >= F.col("need")))
     own = F.filter(F.sequence(F.lit(0), F.lit(STEP - 1)), lambda i: F.slice("block", i + 1, F.size("wording")) == F.col("wording"))

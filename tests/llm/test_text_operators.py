@@ -184,6 +184,18 @@ def test_license_phrases_and_notices(spark):
     assert found[3] == [] and found[4] == []
 
 
+def test_notices_of_similar_licenses_are_told_apart(spark):
+    notices = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": set(),
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": {"cc-by-nc"},
+        "Licensed under the GNU General Public License, version 2.0": set(),
+        "Licensed under the GNU General Public License, version 3.0": {"gpl-3"},
+        "Licensed under the Mozilla Public License, version 2.0": set(),
+        "Licensed under the Apache License, Version 2.0": {"apache-2"}}
+    found = {r.doc_id: {m.label for m in r.matches} for r in license_scan.scan_licenses(table(spark, list(enumerate(notices)))).collect()}
+    assert found == dict(enumerate(notices.values()))
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rng = random.Random(3)
     docs = table(spark, [(i, prose(i, rng.randint(0, 40))) for i in range(600)], "a")
