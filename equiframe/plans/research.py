@@ -89,7 +89,8 @@ def scores_with_returns(spark: SparkSession, root: str, sessions: int = 20) -> D
     keep = ["desc_industry", "flag_shortable_asset", "forward_return", *factors.VALUATION_INPUTS]
     ranked = materialize(factors.rank_all_factors(rows, keep=keep), "factor-panel")
     value = factors.valuation_factors(ranked).select(*KEY, scores.value_score_col().alias("rt_value_score"))
-    return ranked.where("forward_return is not null").join(value, KEY, "left").withColumns({
+    # Both sides have a row per panel row, so neither is for broadcasting, however small its files are.
+    return ranked.where("forward_return is not null").join(value.hint("merge"), KEY, "left").withColumns({
         "rt_technical_score": scores.technical_score_col(),
         "rt_fundamental_score": scores.fundamental_score_col(),
         "rt_short_squeeze_score": scores.short_squeeze_score_col(),

@@ -72,6 +72,12 @@ def test_null_scope_is_a_group_and_repeated_rows_stay(spark):
     assert percentile_rank(df.limit(0), {"pr": "v"}, ["g"], ["k"]).collect() == []
 
 
+def test_no_table_with_a_row_per_metric_is_broadcast(spark):
+    rows = spark.range(1000).selectExpr("id", "id % 3 as g", "id % 7 as v", "id % 11 as w")
+    ranked = percentile_rank(rows, {"rank_v": "v", "rank_w": "w"}, ["g"], ["id"])
+    assert "Broadcast" not in ranked._jdf.queryExecution().executedPlan().toString()
+
+
 def test_approximate_pooled_rank_within_error(spark):
     random.seed(5)
     rows = [(i, None if i % 50 == 0 else float(random.randint(0, 5000))) for i in range(5000)]
