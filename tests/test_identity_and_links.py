@@ -57,3 +57,12 @@ def test_source_age_counts_from_the_newest_readable_date(spark):
     assert status("2023-01-05 00:00:00") == ("news", 20230104, 24.0, "pass")
     assert status("2023-01-05 12:00:00") == ("news", 20230104, 36.0, "warn")
     assert status("2023-01-07 00:00:00") == ("news", 20230104, 72.0, "error")
+
+
+def test_a_snapshot_step_broadcasts_neither_history_nor_day(spark):
+    tracked = [f"'x' as {c}" for c in identity.TRACKED]
+    day = spark.range(10).selectExpr("cast(id as string) as desc_ticker", *tracked)
+    history = day.selectExpr("*", "20230102 as audit_loaded_at", "timestamp'2023-01-02' as valid_from", "cast(null as timestamp) as valid_to")
+    step = identity.apply_snapshot(history, day, 20230103)
+    assert "Broadcast" not in step._jdf.queryExecution().executedPlan().toString()
+    assert step.count() == 10
