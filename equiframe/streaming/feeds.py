@@ -136,7 +136,9 @@ def news_counts_by_posting_day(spark: SparkSession, source: str, table: str, che
 
 def score_pages(batch: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``url, fetched_at, status, compound`` of each fetched page; a page of too little text has 'Failed' and 0."""
-    pages = batch.where("url is not null and fetched_at is not null").select("url", "fetched_at", paragraph_text_col("html").alias("text"))
+    # Pages may arrive in one large file, which one task would parse alone, so they are dealt out first.
+    pages = batch.where("url is not null and fetched_at is not null").select("url", "fetched_at", "html").repartition("url")
+    pages = pages.select("url", "fetched_at", paragraph_text_col("html").alias("text"))
     pages = pages.withColumn("status", fetch_status_col("text")).withColumn("page", F.sha2("text", 256))
     pages = materialize(pages.withColumn("text", F.when(F.col("status") == "Success", F.col("text"))), "arrived-pages")
     scores = score_texts(pages.where("text is not null").select("page", "text").dropDuplicates(["page"]), lexicon, "page", "text")

@@ -78,3 +78,12 @@ def test_pages_are_scored_once_however_late_they_arrive(spark, monkeypatch):
     assert last == {"u1": (20230103, "Expired", None, None), "u2": expired, "u3": (20230104, "Failed", "2023-01-05 00:00:00", 0.0),
                     "u4": (20230104, "Success", "2023-01-01 00:00:00", False)}
     assert arrive() == last and sorted(scored) == ["u1", "u2", "u3", "u4"]
+
+
+def test_pages_of_one_file_are_dealt_out_before_they_are_parsed(spark, monkeypatch, capsys):
+    # A made-up page and lexicon entry for the test.
+    pages = spark.createDataFrame([("u", datetime(2024, 1, 2), "<p>good</p>")], "url string, fetched_at timestamp, html string").coalesce(1)
+    monkeypatch.setattr(feeds, "materialize", lambda df, name: df.explain() or df)
+    feeds.score_pages(pages, spark.createDataFrame([("good", 1.9)], "token string, valence double"))
+    plan = capsys.readouterr().out
+    assert plan.index("ArrowEvalPython") < plan.index("Exchange hashpartitioning(url")
