@@ -1,10 +1,11 @@
 """Documents that share nearly all their runs of words, found exactly by signature trees.
 
-A set of word runs becomes a bitmap. Sets that could be similar enough share one
-of their rarest runs, so a tree is built for each such run and size range. A
-tree node holds the bitmaps of its sets combined by OR, and their sizes. Pairs
-of nodes are followed from the root down, and dropped where even the greatest
-possible overlap is too small. Full sets decide about the pairs that are left.
+The space of run hashes is cut into more parts than two similar sets may differ
+in runs, so in one part at least they hold the same runs. A tree is built for
+the sets that agree in a part. They become bitmaps; a tree node holds the
+bitmaps of its sets combined by OR, and their sizes. Pairs of nodes are followed
+from the root down, and dropped where even the greatest possible overlap is too
+small. Full sets decide about the pairs that are left.
 """
 
 from __future__ import annotations
@@ -18,19 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equiframe.llm.components import connected_components
+from equiframe.llm.hashing import mix
 from equiframe.llm.near_dedup import shingle_sets
 from equiframe.llm.rows import keep_slots, row_keys
 from equiframe.session import materialize
 
-# A run is common if it is in more than one of so many documents; there are at most this times the mean set size of them.
-COMMON = 2000
 FANOUT = 16
 SETS_PER_TREE = 4096
 BYTES_AT_ONCE = 1 << 24
-# Bits for each run of a set, in the first search and in the second, which sees fewer sets; and the most bits of a bitmap.
-# Fewer bits let more pairs through to the full comparison.
-COARSE, FINE, MOST_BITS = 2, 8, 1 << 15
-TREE = ["size_range", "run", "cell"]
+# Bits for each run of a set, and the most bits of a bitmap. Fewer bits let more pairs through to the full comparison.
+BITS_PER_RUN, MOST_BITS = 8, 1 << 15
+TREE = ["size_range", "part", "cell"]
 
 
 def bitmap_bytes(size_range: int, bits_per_run: int) -> int:
@@ -45,84 +44,87 @@ def bitmap(runs: np.ndarray, percent: int, bits_per_run: int) -> bytes:
 
 
 def bitmap_rows(bitmaps: pd.Series, size: int) -> np.ndarray:
-    """Bitmaps of one size range as rows of 64-bit words; longer ones are folded, which keeps each run's bit."""
+    """Bitmaps as rows of ``size`` bytes in 64-bit words; longer ones are folded, which keeps each run's bit."""
     whole = [np.frombuffer(bits, dtype=np.uint64) for bits in bitmaps]
     return np.stack([np.bitwise_or.reduce(bits.reshape(-1, size // 8), axis=0) for bits in whole])
 
 
-def common_runs(docs: DataFrame, text: str, length: int) -> np.ndarray:
-    """Sorted hashes of the runs that many documents hold; they only decide in which order runs are looked at."""
-    def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            runs, seen = np.unique(np.concatenate(list(shingle_sets(batch["text"], length))), return_counts=True)
-            often = seen > max(2, len(batch) // COMMON)
-            yield pd.DataFrame({"run": runs[often].view(np.int64), "seen": seen[often]})
+def size_ranges(most: int, percent: int) -> list[int]:
+    """The first set size of each range, until one is above ``most``; similar sets are in the same range or in neighbours."""
+    starts = [1]
+    while starts[-1] <= most:
+        starts.append(starts[-1] * 100 // percent + 1)
+    return starts
+
 
-    found = docs.select(F.col(text).alias("text")).mapInPandas(frequent, "run long, seen long").groupBy("run").agg(F.sum("seen").alias("seen"))
-    found = found.where(F.col("seen") > max(8, docs.count() // COMMON)).select("run").toPandas()
-    return np.sort(found["run"].to_numpy(dtype=np.int64).view(np.uint64))
+def part_hashes(runs: np.ndarray, size_range: int, largest: int, percent: int) -> np.ndarray:
+    """One hash for the runs that a set holds in each part of the hash space.
+
+    If the smaller of two similar sets has at most ``largest`` runs, they differ
+    in fewer runs than there are parts, so one of these hashes is the same. There
+    are none where only equal sets are similar.
+    """
+    parts = (100 - percent) * largest // percent + 1
+    if parts == 1:
+        return np.zeros(0, dtype=np.int64)
+    inner = np.searchsorted(runs, np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts))
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(runs, dtype=np.uint64)])
+    held = np.diff(sums[np.concatenate([[0], inner, [len(runs)]])])
+    return mix(held ^ mix(np.arange(parts, dtype=np.uint64) + np.uint64(size_range << 32))).view(np.int64)
 
 
 def sign_sets(docs: DataFrame, text: str, row_id: str, length: int, percent: int) -> DataFrame:
-    """``id, key_a, key_b, n_runs, node, first_runs, bits``: equal sets share the node, empty ones have none.
+    """``id, key_a, key_b, n_runs, node, size_range, parts, guest_parts``: equal sets share the node, empty ones have none.
 
-    ``bits`` is a coarse bitmap and ``first_runs`` are the rarest runs of a set. If a
-    partner may lack k of its runs, these are the first k and half as many more.
+    ``parts`` are the hashes by which a set meets others of its size range, and larger
+    ones. ``guest_parts`` are those by which it meets the sets of the range below.
     """
-    common = docs.sparkSession.sparkContext.broadcast(common_runs(docs, text, length))
     kind = docs.schema[row_id].dataType.simpleString()
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts, nodes, first, bits = [], [], [], []
-            for runs in shingle_sets(batch.pop("text"), length):
-                n = len(runs)
-                often = np.isin(runs, common.value, assume_unique=True)
-                counts.append(n)
-                nodes.append(blake2b(runs.tobytes(), digest_size=16).digest() if n else None)
-                lacking = n - -(-n * percent // 100)
-                first.append(np.concatenate([runs[~often], runs[often]])[:lacking + lacking // 2 + 1].view(np.int64) if n else None)
-                bits.append(bitmap(runs, percent, COARSE))
-            yield batch.assign(n_runs=counts, node=nodes, first_runs=first, bits=bits)
+            sets = list(shingle_sets(batch.pop("text"), length))
+            counts = np.array([len(runs) for runs in sets], dtype=np.int64)
+            starts = size_ranges(counts.max(initial=0), percent)
+            ranges = np.searchsorted(starts, counts, side="right") - 1
+            own, guest = ([part_hashes(runs, r - below, starts[r - below + 1] - 1, percent) if r >= below else None
+                           for runs, r in zip(sets, ranges.tolist(), strict=True)] for below in (0, 1))
+            nodes = [blake2b(runs.tobytes(), digest_size=16).digest() if len(runs) else None for runs in sets]
+            yield batch.assign(n_runs=counts, node=nodes, size_range=ranges, parts=own, guest_parts=guest)
 
     rows = docs.select(F.col(row_id).alias("id"), *row_keys(F.col(row_id), F.col(text)), F.col(text).alias("text"))
-    return rows.mapInPandas(sign, f"id {kind}, key_a long, key_b long, n_runs long, node binary, first_runs array<long>, bits binary")
+    return rows.mapInPandas(sign, f"id {kind}, key_a long, key_b long, n_runs long, node binary, size_range int, parts array<long>, guest_parts array<long>")
 
 
-def tree_members(nodes: DataFrame, percent: int) -> DataFrame:
-    """``size_range, run, cell, side, whole, guest, node, n_runs``: which sets meet in which tree.
+def tree_members(nodes: DataFrame) -> DataFrame:
+    """``size_range, part, sets, guest, node, n_runs``: which sets meet in which tree, and how many.
 
-    A partner that lacks at most k runs of a set has one of its first k + 1, and over
-    half of k among its first one and a half times k. So trees are made of the
-    former, and only of sets with enough shared runs among the latter.
-    A size range goes up to a power of two. A set whose partners may lie in the next
-    range is a guest there. Runs that the same sets share give one tree. A
-    tree with too many sets is dealt into parts, and each pair of parts is a cell
-    (``whole`` if it pairs a part with itself).
+    A set is a guest in the trees of the size range below its own. Parts in which
+    the same sets agree give one tree.
+    """
+    own = nodes.select("node", "n_runs", "size_range", F.lit(False).alias("guest"), F.explode("parts").alias("part"))
+    guests = nodes.select("node", "n_runs", F.col("size_range") - 1, F.lit(True), F.explode("guest_parts"))
+    entries = own.union(guests)
+    # Most parts are like those of no other set. They go first, without moving the others.
+    several = (F.count("*") > 1) & ~F.min("guest")
+    shared = materialize(entries.groupBy("part").agg(several.alias("several")).where("several").select(F.col("part").alias("key")), "shared-parts")
+    entries = materialize(keep_slots(entries, shared, F.col("part")), "possible-members")
+    trees = entries.groupBy("size_range", "part").agg(
+        F.count("*").alias("sets"), F.bit_xor(F.xxhash64("node")).alias("a"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("b"), several.alias("several"))
+    trees = trees.where("several").groupBy("size_range", "sets", "a", "b").agg(F.min("part").alias("part"))
+    return entries.join(trees.select("size_range", "part", "sets"), ["size_range", "part"])
+
+
+def deal_cells(members: DataFrame) -> DataFrame:
+    """``members`` with ``cell, side, whole``, by which a tree with too many sets is dealt into shares.
+
+    Each pair of shares is a cell (``whole`` if it pairs a share with itself).
     """
-    # Most runs are in one set only. They go first, without moving the others.
-    counted = nodes.select(F.explode("first_runs").alias("key")).groupBy("key").agg(F.count("*").alias("sets"))
-    shared = materialize(counted.where("sets > 1").select("key"), "shared-runs")
-    least = f"(n_runs * {percent} + 99) div 100"
-    entries = keep_slots(nodes.select("node", "n_runs", F.posexplode("first_runs").alias("place", "run")), shared, F.col("run"))
-    # The smallest partner has the shortest list, so that one decides how many runs must be shared.
-    entries = entries.selectExpr("*", f"n_runs - {least} AS lacking", f"{least} - ({least} * {percent} + 99) div 100 AS partner_lacking")
-    entries = materialize(entries, "shared-run-members")
-    able = entries.groupBy("node", "partner_lacking").count().where("count > partner_lacking div 2").select("node")
-    entries = entries.where("place <= lacking").join(able, "node", "left_semi")
-
-    highest = F.length(F.bin(F.floor(F.col("n_runs") * 100 / percent)))
-    own = F.length(F.bin("n_runs"))
-    placed = entries.select("node", "n_runs", "run", own.alias("own"), F.explode(F.sequence(own, highest)).alias("size_range"))
-    entries = materialize(placed.withColumn("guest", F.col("size_range") > F.col("own")).drop("own"), "possible-members")
-    trees = entries.groupBy("size_range", "run").agg(
-        F.count("*").alias("sets"), F.bit_xor(F.xxhash64("node")).alias("a"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("b"), F.min("guest").alias("guests"))
-    trees = trees.where("sets > 1 and not guests").groupBy("size_range", "sets", "a", "b").agg(F.min("run").alias("run"))
-    trees = materialize(trees.select("size_range", "run", F.ceil(F.col("sets") / SETS_PER_TREE).cast("int").alias("parts")), "trees")
-    dealt = entries.join(trees, ["size_range", "run"]).withColumn("side", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    cell = F.least("side", "other") * F.col("parts") + F.greatest("side", "other")
-    return dealt.select("size_range", "run", cell.alias("cell"), "side", (F.col("side") == F.col("other")).alias("whole"), "guest", "node", "n_runs")
+    shares = F.ceil(F.col("sets") / SETS_PER_TREE).cast("int")
+    dealt = members.withColumn("shares", shares).withColumn("side", F.pmod(F.xxhash64("node"), "shares").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    cell = F.least("side", "other") * F.col("shares") + F.greatest("side", "other")
+    return dealt.withColumns({"cell": cell, "whole": F.col("side") == F.col("other")}).drop("sets", "shares", "other")
 
 
 class SignatureForest:
@@ -189,7 +191,7 @@ def likely_pairs(rows: pd.DataFrame, percent: int, every: bool) -> pd.DataFrame:
     other pairs link already, in case they are confirmed. A row without a pair
     names each tree where that happened.
     """
-    bits = bitmap_rows(rows["bits"], bitmap_bytes(int(rows["size_range"].iloc[0]), FINE if every else COARSE))
+    bits = bitmap_rows(rows["bits"], rows["bits"].map(len).min())
     tree = rows.groupby(TREE, sort=False).ngroup().to_numpy()
     # Similar sets mostly have the same lowest bits, so they become neighbours.
     low = bits & (~bits + np.uint64(1))
@@ -207,15 +209,15 @@ def likely_pairs(rows: pd.DataFrame, percent: int, every: bool) -> pd.DataFrame:
             passed[a[~chosen]] = True
             a, b = a[chosen], b[chosen]
             chosen = np.zeros(len(a), dtype=bool)
-            for ends in (a, b):
+            for ends in (linked[a], linked[b]):
                 chosen[np.unique(ends, return_index=True)[1]] = True
             passed[a[~chosen]] = True
             a, b = a[chosen], b[chosen]
             for x, y in zip(a, b, strict=True):
                 if linked[x] != linked[y]:
                     linked[linked == linked[y]] = linked[x]
-        found.append(pd.DataFrame({"a": node[a], "b": node[b], "size_range": 0, "run": 0}))
-    return pd.concat([*found, rows.loc[passed, ["size_range", "run"]].drop_duplicates().assign(a=None, b=None)])
+        found.append(pd.DataFrame({"a": node[a], "b": node[b], "size_range": 0, "part": 0}))
+    return pd.concat([*found, rows.loc[passed, ["size_range", "part"]].drop_duplicates().assign(a=None, b=None)])
 
 
 def search_trees(rows: DataFrame, percent: int, every: bool) -> DataFrame:
@@ -233,7 +235,7 @@ def search_trees(rows: DataFrame, percent: int, every: bool) -> DataFrame:
             for _, whole_trees in held.groupby("size_range"):
                 yield likely_pairs(whole_trees, percent, every)
 
-    return rows.repartition(*TREE).sortWithinPartitions(*TREE).mapInPandas(search, "a binary, b binary, size_range int, run long")
+    return rows.repartition(*TREE).sortWithinPartitions(*TREE).mapInPandas(search, "a binary, b binary, size_range int, part long")
 
 
 def confirmed_links(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
@@ -248,6 +250,8 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, length: int, percent: in
                 similar.append(100 * both >= percent * (len(x) + len(sets[b]) - both))
             yield batch.loc[similar, ["a", "b"]]
 
+    name = F.xxhash64("node")
+    texts = keep_slots(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")).select(name.alias("key")), name)
     both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     return materialize(both.mapInPandas(compare, "a binary, b binary"), "similar-sets")
@@ -276,37 +280,47 @@ def find_similar_sets(docs: DataFrame, text: str = "text", row_id: str = "doc_id
     and are linked with nothing. An empty table gives an empty result.
     """
     signed = materialize(sign_sets(docs, text, row_id, length, percent), "run-sets")
-    nodes = signed.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("key_a", "key_b")).alias("key"), F.min("n_runs").alias("n_runs"), F.first("first_runs").alias("first_runs"), F.first("bits").alias("bits"))
-    nodes = materialize(nodes.select("node", "key.*", "n_runs", "first_runs", "bits"), "distinct-run-sets")
-    members = materialize(tree_members(nodes, percent), "tree-members")
-    rows = docs.select(*row_keys(F.col(row_id), F.col(text)), F.col(text).alias("text"))
-
-    def texts_of(chosen: DataFrame) -> DataFrame:
-        wanted = materialize(chosen.distinct().join(nodes.select("node", "key_a", "key_b"), "node"), "sets-to-compare")
-        texts = keep_slots(rows, wanted.select(F.col("key_a").alias("key")), F.col("key_a")).join(wanted, ["key_a", "key_b"])
-        return materialize(texts.select("node", "text").dropDuplicates(["node"]), "texts-to-compare")
+    about = ["n_runs", "size_range", "parts", "guest_parts"]
+    nodes = signed.where("node is not null").groupBy("node").agg(F.min(F.struct("key_a", "key_b")).alias("key"), *[F.first(c).alias(c) for c in about])
+    nodes = materialize(nodes.select("node", "key.*", *about), "distinct-run-sets")
+    members = materialize(tree_members(nodes), "tree-members")
 
-    def links_of(pairs: DataFrame) -> DataFrame:
-        return confirmed_links(pairs, texts_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b"))), length, percent)
+    wanted = materialize(members.select("node").distinct().join(nodes.select("node", "key_a", "key_b"), "node"), "sets-to-compare")
+    rows = docs.select(*row_keys(F.col(row_id), F.col(text)), F.col(text).alias("text"))
+    texts = keep_slots(rows, wanted.select(F.col("key_a").alias("key")), F.col("key_a")).join(wanted, ["key_a", "key_b"])
+    texts = materialize(texts.select("node", "text").dropDuplicates(["node"]), "texts-to-compare")
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(bits=[bitmap(runs, percent, FINE) for runs in shingle_sets(batch.pop("text"), length)])
-
-    trees = members.join(nodes.select("node", "bits"), "node")
-    found = materialize(search_trees(trees.withColumn("root", F.col("node")), percent, every=False), "likely-pairs")
-    links = links_of(materialize(found.where("a is not null").select("a", "b").distinct(), "distinct-pairs"))
+            yield batch.assign(bits=[bitmap(runs, percent, BITS_PER_RUN) for runs in shingle_sets(batch.pop("text"), length)])
+
+    bitmaps = materialize(texts.mapInPandas(draw, "node binary, bits binary"), "bitmaps")
+    tree = ["size_range", "part"]
+
+    def search(some: DataFrame, every: bool = False) -> tuple[DataFrame, DataFrame]:
+        """Links between components in the trees of ``some``, and the trees where pairs were passed over."""
+        found = materialize(search_trees(deal_cells(some).join(bitmaps, "node"), percent, every), "likely-pairs")
+        pairs = materialize(found.where("a is not null").select("a", "b").distinct(), "distinct-pairs")
+        return confirmed_links(pairs, texts, length, percent), found.where("a is null").select(*tree).distinct()
+
+    def undecided(some: DataFrame, roots: DataFrame) -> DataFrame:
+        """The members of those trees that still hold several components."""
+        placed = materialize(some.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed-members")
+        mixed = placed.groupBy(*tree).agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
+        return materialize(placed.join(mixed, tree, "left_semi").drop("least", "most"), "undecided-members")
+
+    # Similar sets mostly agree in many parts. First each set is looked for only in its largest tree, so a group gets few links.
+    largest = members.groupBy("node").agg(F.max(F.struct("sets", *tree)).alias("tree")).select("node", "tree.size_range", "tree.part")
+    links, _ = search(members.join(largest, ["node", *tree], "left_semi").withColumn("root", F.col("node")))
     roots = connected_components(links)
+    left = undecided(members, roots)
 
-    # Where pairs were passed over and a tree still holds several components, every pair of those counts.
-    passed = found.where("a is null").select("size_range", "run").distinct()
-    left = members.join(passed, ["size_range", "run"], "left_semi").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = left.groupBy("size_range", "run").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
-    left = materialize(left.join(mixed, ["size_range", "run"], "left_semi"), "undecided-members")
-    bitmaps = texts_of(left.select("node")).mapInPandas(draw, "node binary, bits binary")
-    more = search_trees(left.join(bitmaps, "node"), percent, every=True)
-    more = links_of(materialize(more.select("a", "b").distinct(), "further-pairs"))
+    # All trees together link most of what is left. Only then does every pair count, where some were passed over.
+    more, passed = search(left)
+    links = links.unionByName(more)
+    roots = connected_components(links)
+    left = undecided(left.drop("root").join(passed, tree, "left_semi"), roots)
+    more, _ = search(left, every=True)
     if not more.isEmpty():
         roots = connected_components(links.unionByName(more))
 

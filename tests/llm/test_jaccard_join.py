@@ -76,3 +76,34 @@ def test_repeats_and_empty_tables(spark):
     assert sorted(map(str, jaccard_join.find_similar_sets(table).collect())) == sorted(map(str, [
         *spark.createDataFrame([(7, 2, 7), (7, 2, 7), (None, 2, 7), (None, 0, None)], "doc_id long, n_runs long, component_id long").collect()]))
     assert jaccard_join.find_similar_sets(table.limit(0)).count() == 0
+
+
+def test_unrelated_sets_that_share_runs_by_chance_meet_in_no_tree(spark, monkeypatch):
+    """Made-up texts of few words: nearly every run is in several texts, but no two texts are alike."""
+    rng = random.Random(3)
+    table = spark.createDataFrame([(i, " ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=300))) for i in range(400)], "doc_id long, text string")
+    search, searched = jaccard_join.search_trees, []
+
+    def counted(rows, *args, **kwargs):
+        searched.append(rows.count())
+        return search(rows, *args, **kwargs)
+
+    monkeypatch.setattr(jaccard_join, "search_trees", counted)
+    assert jaccard_join.find_similar_sets(table).where("doc_id = component_id").count() == 400
+    assert sum(searched) < 40
+
+
+@pytest.mark.parametrize("percent", [50, 75, 90, 99])
+def test_similar_sets_agree_in_a_part(percent):
+    rng = np.random.default_rng(percent)
+    starts = jaccard_join.size_ranges(2000, percent)
+    for _ in range(300):
+        union = np.unique(rng.integers(0, 2**64, rng.integers(2, 1000), dtype=np.uint64))
+        # As many runs are missing from either set as the threshold allows.
+        lacking = rng.permutation(len(union))[:len(union) * (100 - percent) // 100]
+        cut = rng.integers(0, len(lacking) + 1)
+        small, large = sorted((np.delete(union, lacking[:cut]), np.delete(union, lacking[cut:])), key=len)
+        below, above = (int(np.searchsorted(starts, len(runs), side="right")) - 1 for runs in (small, large))
+        assert above - below in (0, 1)
+        hashes = [jaccard_join.part_hashes(runs, below, starts[below + 1] - 1, percent) for runs in (small, large)]
+        assert len(np.intersect1d(*hashes)) or np.array_equal(small, large)
