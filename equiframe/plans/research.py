@@ -87,14 +87,18 @@ def scores_with_returns(spark: SparkSession, root: str, sessions: int = 20) -> D
     rows = indicators.technical_indicators(panel(spark, root)).withColumn(
         "forward_return", F.when((close > 0) & (later > 0), later.cast("double") / close.cast("double") - 1))
     keep = ["desc_industry", "flag_shortable_asset", "forward_return", *factors.VALUATION_INPUTS]
-    ranked = materialize(factors.rank_all_factors(rows, keep=keep), "factor-panel")
-    value = factors.valuation_factors(ranked).select(*KEY, scores.value_score_col().alias("rt_value_score"))
-    # Both sides have a row per panel row, so neither is for broadcasting, however small its files are.
-    return ranked.where("forward_return is not null").join(value.hint("merge"), KEY, "left").withColumns({
-        "rt_technical_score": scores.technical_score_col(),
-        "rt_fundamental_score": scores.fundamental_score_col(),
-        "rt_short_squeeze_score": scores.short_squeeze_score_col(),
-    })
+    # Scores replace the ranks they are made of before any row moves on.
+    scored = factors.rank_all_factors(rows, keep=keep).select(
+        *KEY, "desc_industry", "forward_return", *factors.VALUATION_INPUTS, "rt_momentum_score",
+        scores.technical_score_col().alias("rt_technical_score"),
+        scores.fundamental_score_col().alias("rt_fundamental_score"),
+        scores.short_squeeze_score_col().alias("rt_short_squeeze_score"))
+    scored = materialize(scored, "factor-scores")
+    # The valuation factors keep the other columns, so the value score needs no join back. They leave out rows without an industry.
+    known = F.col("desc_ticker").isNotNull() & F.col("audit_loaded_at").isNotNull()
+    valued = factors.valuation_factors(scored).withColumn("rt_value_score", F.when(known, scores.value_score_col()))
+    found = valued.unionByName(scored.where("desc_industry is null"), allowMissingColumns=True)
+    return found.where("forward_return is not null").select("audit_loaded_at", "forward_return", *QUINTILE_SCORES.values())
 
 
 def score_forward_returns(spark: SparkSession, root: str, sessions: int = 20) -> DataFrame:

@@ -6,8 +6,11 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from equiframe.plans.research import price_reaction, returns_by_quintile
+from equiframe.plans import screener
+from equiframe.plans.research import price_reaction, returns_by_quintile, scores_with_returns
+from equiframe.session import new_run_path
 
 
 def test_price_reaction_takes_the_nearest_sessions(spark):
@@ -35,3 +38,18 @@ def test_returns_by_quintile_match_brute_force(spark):
         want.setdefault((name, quintile), []).append((day, forward))
     got = {(r[0], r[1]): tuple(r[2:]) for r in returns_by_quintile(df).collect()}
     assert got == {k: (len(v), len({d for d, _ in v}), pytest.approx(sum(f for _, f in v) / len(v))) for k, v in want.items()}
+
+
+def test_every_priced_row_is_scored_without_a_join_back(spark, sf_small):
+    raw = screener.raw_screener(spark, sf_small)
+    a, b = [r.ticker for r in raw.select("ticker").distinct().orderBy("ticker").limit(2).collect()]
+    # Made-up gaps: one company without an industry, one without a ticker.
+    root = new_run_path(spark, "gaps")
+    raw.withColumns({"industry": F.when(F.col("ticker") != a, F.col("industry")), "ticker": F.when(F.col("ticker") != b, F.col("ticker"))}) \
+        .write.parquet(f"{root}/screener_snapshots.parquet")
+    scored = scores_with_returns(spark, root, sessions=0)
+    priced = screener.panel(spark, root).where("mnt_close_price > 0")
+    assert scored.count() == priced.count()
+    assert scored.where("rt_value_score is null").count() == priced.where("desc_industry is null or desc_ticker is null").count() > 0
+    # The industry bounds are the only thing that the rows are joined with.
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
