@@ -99,10 +99,18 @@ def score_news_sentiment_into(spark: SparkSession, root: str, table: str,
     texts = materialize(news.page_texts(wanted), "page-texts")
     scores = news.score_pages(texts, read_table(spark, root, LEXICON))
     scored = news.score_articles(news.attach_texts(todo, texts.hint("merge")), None, scores.hint("merge")).select(*news.SCORED_COLUMNS)
-    merge_upsert(spark, table, scored, ARTICLE_KEY)
+    # The first scores have nothing to be merged with. Their dates are known from the articles, so the scored rows,
+    # texts included, are written once instead of being stored aside and read again.
+    dates = load_dates(todo) if stored is None else None
+    merge_upsert(spark, table, scored, ARTICLE_KEY, touched=dates)
     return spark.read.parquet(table)
 
 
+def load_dates(rows: DataFrame) -> list[int]:
+    """The load keys that occur in ``rows``, in no order: one number per export day."""
+    return [row[0] for row in rows.select("audit_loaded_at").distinct().collect()]
+
+
 def score_news_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Score unscored articles and append them to the scored-article table."""
     table = work_path(spark, "tables", _tag(root), "news_scores")
@@ -132,11 +140,10 @@ def add_news_facts(scored: DataFrame, path: str) -> None:
     spark = scored.sparkSession
     marks = VersionedTable(spark, f"{path}_marks")
     new = scored.where(F.col("audit_loaded_at") > (marks.latest_version() or 19700101))
-    newest = new.agg(F.max("audit_loaded_at").alias("audit_loaded_at"))
-    last = newest.first()[0]
-    if last is not None:
-        merge_upsert(spark, path, news.news_sentiment(news.one_row_per_article(new)), ARTICLE_KEY)
-        marks.write(newest, last)
+    dates = load_dates(new)
+    if dates:
+        merge_upsert(spark, path, news.news_sentiment(news.one_row_per_article(new)), ARTICLE_KEY, touched=dates)
+        marks.write(spark.range(0, 1, 1, 1).select(F.lit(max(dates)).alias("audit_loaded_at")), max(dates))
 
 
 def incremental_news_facts(spark: SparkSession, root: str) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from equiframe.operators import news as operators
 from equiframe.operators.quality import table_violations
 from equiframe.plans import checks, news
 from equiframe.session import new_run_path
+from equiframe.sources.sinks import VersionedTable, path_exists
 
 
 def test_a_second_run_reads_no_page_and_adds_nothing(spark, sf_small, monkeypatch):
@@ -40,6 +42,26 @@ def test_only_new_load_dates_are_added_and_the_latest_row_wins(spark, sf_small):
     assert sorted(map(tuple, found)) == [(20240103, "b"), (20240104, "c")]
 
 
+def test_first_scores_and_facts_are_written_once(spark, sf_small):
+    scores, facts = new_run_path(spark, "first-scores"), new_run_path(spark, "first-facts")
+    scored = news.score_news_sentiment_into(spark, sf_small, scores)
+    news.add_news_facts(scored, facts)
+    assert not path_exists(spark, f"{scores}_staging") and not path_exists(spark, f"{facts}_staging")
+    assert scored.count() == news.news_article_union(spark, sf_small).count()
+
+
+def test_a_stopped_run_is_taken_up_without_gaps_or_repeats(spark, sf_small, monkeypatch):
+    path, scored = new_run_path(spark, "stopped-facts"), news.score_news_sentiment(spark, sf_small)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(VersionedTable, "write", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            news.add_news_facts(scored, path)
+    before = sorted(map(str, spark.read.parquet(path).select(*news.NEWS_FACT_COLUMNS).collect()))
+    news.add_news_facts(scored, path)
+    assert sorted(map(str, spark.read.parquet(path).select(*news.NEWS_FACT_COLUMNS).collect())) == before
+    assert VersionedTable(spark, f"{path}_marks").latest_version() == scored.agg(F.max("audit_loaded_at")).first()[0]
+
+
 def test_each_kind_of_fault_is_counted(spark):
     # Made-up rows with one fault of each kind, and NULL where it is allowed.
     rows = [("a", "x", 0.5), ("a", "y", 1.5), (None, "x", None), ("b", None, -0.1)]
