@@ -54,12 +54,16 @@ def percentile_rank(df: DataFrame, metrics: Mapping[str, str], by: Sequence[str]
         F.coalesce(F.sum("_held").over(before(Window.partitionBy(*group).orderBy("_part"))), F.lit(0)).alias("_earlier"))
     below = F.coalesce(F.sum("_count").over(before(Window.partitionBy(*place).orderBy("_value"))), F.lit(0))
     ranks = counts.withColumn("_below", below).join(parts.hint("merge"), place).select(
-        *group, "_value", ((F.col("_earlier") + F.col("_below")) / F.greatest(F.col("_all") - 1, F.lit(1))).alias("_rank"))
-
-    # NULL is lowest, so its rank is 0 and needs no lookup.
-    ranked = long.where("_value is not null").join(ranks.hint("merge"), [*group, "_value"]).groupBy("_row").agg(
-        *[F.max(F.when(F.col("_metric") == i, F.col("_rank"))).alias(name) for i, name in enumerate(metrics)])
-    return rows.join(ranked.hint("merge"), "_row", "left").select(*keep, *[F.coalesce(name, F.lit(0.0)).alias(name) for name in metrics])
+        *group, "_value", (F.col("_earlier") + F.col("_below")).alias("_lower"), "_all")
+
+    # NULL is lowest, so its rank is 0 and needs no lookup. Whole numbers go back to the rows, one metric at a time: they
+    # take less room than fractions, and no task holds half-filled rows of all metrics. All metrics of a scope share
+    # one row count, as NULL counts.
+    found = long.where("_value is not null").join(ranks.hint("merge"), [*group, "_value"]).select("_row", "_metric", "_lower", "_all")
+    ranked = found.repartition("_row").groupBy("_row").agg(
+        F.max("_all").alias("_all"), *[F.max(F.when(F.col("_metric") == i, F.col("_lower"))).alias(name) for i, name in enumerate(metrics)])
+    others = F.greatest(ranked["_all"] - 1, F.lit(1))
+    return rows.join(ranked.hint("merge"), "_row", "left").select(*keep, *[F.coalesce(ranked[name] / others, F.lit(0.0)).alias(name) for name in metrics])
 
 
 def pooled_rank_approx(df: DataFrame, value: str, out: str,

@@ -78,6 +78,21 @@ def test_no_table_with_a_row_per_metric_is_broadcast(spark):
     assert "Broadcast" not in ranked._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_missing_value_of_one_metric_leaves_the_other_ranks(spark):
+    rows = [(1, None, 5.0), (2, 3.0, None), (3, 3.0, 1.0), (4, None, None)]
+    df = spark.createDataFrame(rows, "k int, a double, b double")
+    got = sorted(tuple(r) for r in percentile_rank(df, {"rank_a": "a", "rank_b": "b"}, [], ["k"]).collect())
+    assert got == [(1, 0.0, 1.0), (2, 2 / 3, 0.0), (3, 2 / 3, 2 / 3), (4, 0.0, 0.0)]
+
+
+def test_ranks_are_put_together_only_after_their_shuffle(spark):
+    rows = spark.range(1000).selectExpr("id", "id % 7 as v", "id % 11 as w")
+    ranked = percentile_rank(rows, {"rank_v": "v", "rank_w": "w"}, [], ["id"])
+    plan = ranked._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffled = [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning(_row" in line]
+    assert shuffled and not any("Aggregate" in line for line in shuffled)
+
+
 def test_approximate_pooled_rank_within_error(spark):
     random.seed(5)
     rows = [(i, None if i % 50 == 0 else float(random.randint(0, 5000))) for i in range(5000)]
